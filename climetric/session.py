@@ -25,6 +25,7 @@ def build_session(app_name: str = "climetric", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf or {})
     for key, value in defaults.items():
