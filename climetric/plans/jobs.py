@@ -18,12 +18,7 @@ from climetric.plans import analyses, approx, pipelines, quality, reports
 from climetric.plans.inputs import WarehouseInputs
 from climetric.sources.warehouse import Warehouse
 
-VIEW_NAMES = {
-    "harmonized_temperature": "temperature_h_ext_harm",
-    "disaster_details": "vw_disaster_details",
-    "fossil_vs_disasters": "v_energy_variation_catastrophe",
-    "policy_effect_on_energy": "vw_policy_effect_on_energy",
-}
+VIEW_NAMES = pipelines.VIEW_NAMES
 
 
 def _register(spark: SparkSession, df: DataFrame, view: str) -> DataFrame:
@@ -69,18 +64,6 @@ def policy_effect_on_energy(spark: SparkSession, source_dir: str) -> DataFrame:
     return view
 
 
-def register_views(spark: SparkSession, source_dir: str) -> list[str]:
-    """Create or replace the four named views over one landing folder."""
-    harmonized_temperature(spark, source_dir)
-    disaster_details(spark, source_dir)
-    w = WarehouseInputs(spark, source_dir)
-    _register(spark, analyses.fossil_vs_disasters(w.energy(), details_of(w.star())),
-              VIEW_NAMES["fossil_vs_disasters"])
-    _register(spark, analyses.policy_effect_on_energy(w.energy(), w.policies()),
-              VIEW_NAMES["policy_effect_on_energy"])
-    return list(VIEW_NAMES.values())
-
-
 # ------------------------------------------------------------------ analyses
 
 def policy_counts_with_temperature(spark, source_dir):
@@ -332,6 +315,19 @@ def replicate_disaster_tables(spark, source_dir):
     return pipelines.replicate_tables(tables, Warehouse.open(spark))
 
 
+def backfill_then_follow_energy(spark, source_dir):
+    """Snapshot plus the feed drained to its end, each (doc_id, rev) loaded once."""
+    w = WarehouseInputs(spark, source_dir)
+    return pipelines.load_energy(w.energy_docs(), w.energy_changes(), Warehouse.open(spark),
+                                 table=f"energy_{_run_suffix()}").select(
+        "doc_id", "rev", "seq", *energy_ops.ENERGY_COLUMNS)
+
+
+def refresh_warehouse(spark, source_dir):
+    """Rebuild the warehouse, register the four views, and report each table's size."""
+    return pipelines.refresh_warehouse(WarehouseInputs(spark, source_dir), Warehouse.open(spark))
+
+
 def _run_suffix() -> str:
     import uuid
     return uuid.uuid4().hex[:8]

@@ -12,6 +12,8 @@ from pyspark.sql.types import (
 )
 
 from climetric.operators import energy as energy_ops
+from climetric.operators.disasters import DisasterStar, disaster_details
+from climetric.plans import analyses
 from climetric.operators.energy import ENERGY_COLUMNS
 from climetric.operators.policies import (
     POLICY_COLUMNS, policy_record_rejects, upsert_policies, valid_policy_records,
@@ -85,3 +87,59 @@ def replicate_tables(tables: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def load_energy(docs: DataFrame, changes: DataFrame, wh: Warehouse, table: str = "energy") -> DataFrame:
+    """Snapshot plus the whole landed feed, each (doc_id, rev) once, partitioned by year.
+
+    The batch counterpart of following the feed to its end: a rerun publishes
+    a new version instead of appending again.
+    """
+    rows = energy_ops.backfill_then_follow_rows(docs, changes)
+    return wh.publish_parquet(table, rows, partition_by=("year",))
+
+
+VIEW_NAMES = {
+    "harmonized_temperature": "temperature_h_ext_harm",
+    "disaster_details": "vw_disaster_details",
+    "fossil_vs_disasters": "v_energy_variation_catastrophe",
+    "policy_effect_on_energy": "vw_policy_effect_on_energy",
+}
+
+
+def register_views(temperature: DataFrame, policies: DataFrame, energy: DataFrame,
+                   star: DisasterStar) -> list[str]:
+    """Create or replace the four named views over warehouse tables."""
+    details = disaster_details(star)
+    views = {
+        "harmonized_temperature": analyses.harmonized_temperature(temperature),
+        "disaster_details": details,
+        "fossil_vs_disasters": analyses.fossil_vs_disasters(energy, details),
+        "policy_effect_on_energy": analyses.policy_effect_on_energy(energy, policies),
+    }
+    for key, df in views.items():
+        df.createOrReplaceTempView(VIEW_NAMES[key])
+    return list(VIEW_NAMES.values())
+
+
+def refresh_warehouse(inputs, wh: Warehouse) -> DataFrame:
+    """Rebuild every warehouse table from the raw sources and register the views.
+
+    ``inputs`` is a ``WarehouseInputs`` over the landing folder.  Returns
+    (table_name, row_count) for every warehouse table.
+    """
+    sizes = {}
+    sizes["temperature"] = ingest_temperatures(inputs.temperature_lines(), wh)
+    sizes["policies"] = ingest_policies(inputs.policy_records(), wh)
+    sizes["energy"] = load_energy(inputs.energy_docs(), inputs.energy_changes(), wh)
+    replicated = replicate_tables({name: inputs.raw(name) for name in DISASTER_TABLES}, wh)
+    copy = {DISASTER_TABLES[k]: wh.spark.table(wh.table_name(DISASTER_TABLES[k])) for k in DISASTER_TABLES}
+    star = DisasterStar(events=copy["disaster"], countries=copy["country"],
+                        regions=copy["disaster_region"], subgroups=copy["disastersubgroup"],
+                        types=copy["disastertype"], subtypes=copy["disastersubtype"])
+    register_views(sizes["temperature"], sizes["policies"], sizes["energy"], star)
+    counted = None
+    for name, table in sizes.items():
+        c = table.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        counted = c if counted is None else counted.unionByName(c)
+    return counted.unionByName(replicated)
