@@ -52,16 +52,19 @@ def ingest_temperatures(lines: DataFrame, wh: Warehouse, table: str = "temperatu
     return wh.register_external(table, path, "csv", schema=TEMPERATURE_SCHEMA, header="true")
 
 
-def ingest_policies(records: DataFrame, wh: Warehouse, table: str = "policies") -> DataFrame:
+def ingest_policies(records: DataFrame, wh: Warehouse, table: str = "policies",
+                    merge_existing: bool = False) -> DataFrame:
     """Policy records -> quarantine for rejects, keyed Parquet snapshot for the rest.
 
-    The upsert merges the new records with the stored snapshot (if any) and
-    publishes a new snapshot version, never writing over the one being read.
+    A full load (the default) builds the keyed table from ``records`` alone.
+    With ``merge_existing`` the records are upserted into the stored snapshot
+    (stored rows lose to any incoming record of the same key).  Either way a
+    new snapshot version is published; the one being read is never written.
     """
     wh.publish_parquet("policy_record_rejects", policy_record_rejects(records))
     incoming = valid_policy_records(records)
     full = wh.table_name(table)
-    if wh.spark.catalog.tableExists(full):
+    if merge_existing and wh.spark.catalog.tableExists(full):
         stored = wh.spark.table(full).withColumn("record_no", F.lit(-1).cast("bigint"))
         incoming = stored.unionByName(incoming.select("record_no", *POLICY_COLUMNS))
     return wh.publish_parquet(table, upsert_policies(incoming))

@@ -1,0 +1,27 @@
+"""Every job against its DuckDB reference statement, on the small and the odd tables."""
+
+import pytest
+
+from climetric.plans import jobs
+from climetric.plans.reference_sql import REFERENCE_SQL
+from compare import diff, duckdb_connection
+
+CHECKED = sorted(name for name in REFERENCE_SQL if hasattr(jobs, name))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", CHECKED)
+def test_matches_reference(spark, data_dir, folder, name):
+    source = f"{data_dir}/{folder}"
+    got = [tuple(r) for r in getattr(jobs, name)(spark, source).collect()]
+    expected = duckdb_connection(source).execute(REFERENCE_SQL[name]).fetchall()
+    assert not diff(got, expected), diff(got, expected)
+
+
+def test_orders_are_kept(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    got = [r.avg_delay_years for r in jobs.policy_response_delay(spark, source).collect()]
+    assert got == sorted(got)
+    got = [(r.year, r.country, r.policy_type, r.sector)
+           for r in jobs.policy_counts_with_temperature(spark, source).collect()]
+    assert got == sorted(got, key=lambda t: tuple((v is not None, v) for v in t))
