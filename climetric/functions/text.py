@@ -19,9 +19,13 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Space and every control character below it (code points U+0000 to U+0020).
+CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
+
+
 def trim_control(col: Column | str) -> Column:
     """Strip spaces and control characters (code points up to U+0020) at both ends."""
-    return F.regexp_replace(_c(col), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(_c(col), F.lit(CONTROL_AND_SPACE))
 
 
 def strip_whitespace(col: Column | str) -> Column:

@@ -30,34 +30,45 @@ def _field(fields: Column, position: int) -> Column:
 def classify_lines(lines: DataFrame, line_col: str = "line", min_value: float = 0.0) -> DataFrame:
     """Add parsed fields and a ``reason`` column (NULL for a kept line).
 
-    Output adds: region, country, state, city, month, year, reading, reason.
+    Output adds: region, country, state, city, month, year, reading, reason
+    and kept_reading (the reading of a kept line, else NULL).
+    The steps are separate projections, each computing a field once; Catalyst
+    does not merge a projection into the next when that would evaluate a
+    costly expression (a split, a trim, a parse) more than once per line.
     """
     line = F.col(line_col)
-    fields = F.split(line, ",", -1)
-    month_raw, day_raw, year_raw = (_field(fields, i) for i in (5, 6, 7))
-    reading = parse_decimal(trim_control(_field(fields, 8)))
+    split = lines.select("*", F.split(line, ",", -1).alias("_fields"))
+    fields = F.col("_fields")
+    raw = split.select(
+        *lines.columns,
+        F.size(fields).alias("_field_count"),
+        *[trim_control(_field(fields, i)).alias(name)
+          for i, name in ((1, "region"), (2, "country"), (3, "state"), (4, "city"))],
+        _field(fields, 5).alias("_month_raw"), _field(fields, 6).alias("_day_raw"),
+        _field(fields, 7).alias("_year_raw"),
+        trim_control(_field(fields, 8)).alias("_reading_text"),
+    )
+    typed = raw.select(
+        "*",
+        strict_int(trim_control("_month_raw")).alias("month"),
+        strict_int(trim_control("_year_raw")).alias("year"),
+        parse_decimal("_reading_text").alias("reading"),
+    )
 
-    def bad_date(c: Column) -> Column:
-        return c.isin("", "0")
+    def bad_date(name: str) -> Column:
+        return F.col(name).isin("", "0")
 
     reason = (
-        F.when(line.startswith("Region"), F.lit("header"))
-        .when(F.size(fields) < FIELD_COUNT, F.lit("short"))
-        .when(bad_date(month_raw) | bad_date(day_raw) | bad_date(year_raw), F.lit("date"))
-        .when(reading.isNull(), F.lit("reading"))
-        .when(~(reading >= F.lit(min_value)), F.lit("negative"))
-    )
-    return lines.select(
-        "*",
-        trim_control(_field(fields, 1)).alias("region"),
-        trim_control(_field(fields, 2)).alias("country"),
-        trim_control(_field(fields, 3)).alias("state"),
-        trim_control(_field(fields, 4)).alias("city"),
-        strict_int(trim_control(month_raw)).alias("month"),
-        strict_int(trim_control(year_raw)).alias("year"),
-        reading.alias("reading"),
-        reason.alias("reason"),
+        F.when(F.col(line_col).startswith("Region"), F.lit("header"))
+        .when(F.col("_field_count") < FIELD_COUNT, F.lit("short"))
+        .when(bad_date("_month_raw") | bad_date("_day_raw") | bad_date("_year_raw"), F.lit("date"))
+        .when(F.col("reading").isNull(), F.lit("reading"))
+        .when(~(F.col("reading") >= F.lit(min_value)), F.lit("negative"))
     )
+    judged = typed.select(*lines.columns, "region", "country", "state", "city", "month", "year",
+                          "reading", reason.alias("reason"))
+    return judged.withColumn(
+        "kept_reading", F.when(F.col("reason").isNull(), F.col("reading")))
 
 
 def kept_readings(lines: DataFrame, min_value: float = 0.0) -> DataFrame:
@@ -78,13 +89,30 @@ def rejected_lines(lines: DataFrame, min_value: float = 0.0) -> DataFrame:
     )
 
 
-def annual_mean_temperature(readings: DataFrame) -> DataFrame:
-    """Mean of all kept readings per (region, country, year), repeats counted again."""
-    return readings.groupBy("region", "country", "year").agg(
-        F.avg("reading").alias("avgtemperature")
+def aggregate_kept(lines: DataFrame, keys: list[str], min_value: float = 0.0, **aggs) -> DataFrame:
+    """Aggregate the kept readings of ``lines`` per ``keys``.
+
+    ``aggs`` maps output names to functions of the kept-reading column (NULL
+    for dropped lines, which aggregates skip).  Rather than filtering lines
+    first, which would make Catalyst repeat the parsing inside the pushed-down
+    filter, every line is parsed once and groups without a kept reading are
+    dropped after the aggregation.  ``readings`` (the kept count) is always
+    returned.
+    """
+    kept = F.col("kept_reading")
+    out = [fn(kept).alias(name) for name, fn in aggs.items()]
+    return (
+        classify_lines(lines, min_value=min_value)
+        .groupBy(*keys)
+        .agg(F.count(kept).alias("readings"), *out)
+        .filter(F.col("readings") > 0)
     )
 
 
 def yearly_temperature(lines: DataFrame, min_value: float = 0.0) -> DataFrame:
-    """Raw lines to the yearly table: region, country, year, avgtemperature."""
-    return annual_mean_temperature(kept_readings(lines, min_value=min_value))
+    """Raw lines to the yearly table: region, country, year, avgtemperature.
+
+    The mean is over all kept readings of the group, repeated lines counted again.
+    """
+    return aggregate_kept(lines, ["region", "country", "year"], min_value,
+                          avgtemperature=F.avg).select("region", "country", "year", "avgtemperature")

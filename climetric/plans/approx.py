@@ -5,28 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from climetric.functions.text import strip_whitespace
+from climetric.operators.temperature import aggregate_kept
 
 
-def approx_distinct_cities_by_country_year(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct (state, city) per (region, country, year)."""
+GROUP = ["region", "country", "year"]
+
+
+def approx_distinct_cities_by_country_year(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct (state, city) with kept readings per (region, country, year)."""
     city = F.concat_ws("\u0001", F.coalesce("state", F.lit("")), F.coalesce("city", F.lit("")))
-    return readings.groupBy("region", "country", "year").agg(
-        F.approx_count_distinct(city, rsd).alias("approx_cities"))
+    sketch = aggregate_kept(
+        lines, GROUP, approx_cities=lambda kept: F.approx_count_distinct(F.when(kept.isNotNull(), city), rsd))
+    return sketch.select(*GROUP, "approx_cities")
 
 
-def approx_temperature_quantiles_by_country_year(readings: DataFrame,
-                                                 accuracy: int = 1000) -> DataFrame:
-    """Median and 90th percentile of readings per group from a quantile sketch.
+def approx_temperature_quantiles_by_country_year(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Median and 90th percentile of kept readings per group from a quantile sketch.
 
     ``accuracy`` 1000 bounds the rank error by n/1000.
     """
-    q = F.percentile_approx("reading", [0.5, 0.9], accuracy)
-    return (
-        readings.groupBy("region", "country", "year")
-        .agg(F.count("*").alias("readings"), q.alias("_q"))
-        .select("region", "country", "year", "readings",
-                F.col("_q")[0].alias("median_temp"), F.col("_q")[1].alias("p90_temp"))
-    )
+    sketch = aggregate_kept(lines, GROUP, _q=lambda kept: F.percentile_approx(kept, [0.5, 0.9], accuracy))
+    return sketch.select(*GROUP, "readings", F.col("_q")[0].alias("median_temp"),
+                         F.col("_q")[1].alias("p90_temp"))
 
 
 def approx_top_event_names(events: DataFrame, top: int = 20, min_share: float = 0.01) -> DataFrame:

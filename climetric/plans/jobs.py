@@ -141,13 +141,11 @@ def hottest_years_by_country(spark, source_dir):
 
 
 def monthly_mean_temperature(spark, source_dir):
-    lines = WarehouseInputs(spark, source_dir).temperature_lines()
-    return reports.monthly_mean_temperature(temperature_ops.kept_readings(lines))
+    return reports.monthly_mean_temperature(WarehouseInputs(spark, source_dir).temperature_lines())
 
 
 def city_yearly_mean_temperature(spark, source_dir):
-    lines = WarehouseInputs(spark, source_dir).temperature_lines()
-    return reports.city_yearly_mean_temperature(temperature_ops.kept_readings(lines))
+    return reports.city_yearly_mean_temperature(WarehouseInputs(spark, source_dir).temperature_lines())
 
 
 def yearly_temperature_with_subzero(spark, source_dir, min_value: float = -98.0):
@@ -248,13 +246,12 @@ def country_name_mismatches(spark, source_dir):
 # -------------------------------------------------------------------- approx
 
 def approx_distinct_cities_by_country_year(spark, source_dir):
-    lines = WarehouseInputs(spark, source_dir).temperature_lines()
-    return approx.approx_distinct_cities_by_country_year(temperature_ops.kept_readings(lines))
+    return approx.approx_distinct_cities_by_country_year(WarehouseInputs(spark, source_dir).temperature_lines())
 
 
 def approx_temperature_quantiles_by_country_year(spark, source_dir):
-    lines = WarehouseInputs(spark, source_dir).temperature_lines()
-    return approx.approx_temperature_quantiles_by_country_year(temperature_ops.kept_readings(lines))
+    return approx.approx_temperature_quantiles_by_country_year(
+        WarehouseInputs(spark, source_dir).temperature_lines())
 
 
 def approx_top_event_names(spark, source_dir):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from climetric.functions.regions import DISASTER, ENERGY, IPCC, harmonize_region
 from climetric.functions.rowmath import row_total
 from climetric.operators.disasters import DisasterStar, with_continent
+from climetric.operators.temperature import aggregate_kept
 from climetric.operators.temporal import with_previous_year
 from climetric.plans.analyses import FOSSIL, RENEWABLE, harmonized_temperature
 
@@ -57,16 +58,16 @@ def hottest_years_by_country(temperature: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
-def monthly_mean_temperature(readings: DataFrame) -> DataFrame:
-    """Mean of kept readings per (region, country, year, month)."""
-    return readings.groupBy("region", "country", "year", "month").agg(
-        F.avg("reading").alias("avgtemperature"), F.count("*").alias("readings"))
+def monthly_mean_temperature(lines: DataFrame) -> DataFrame:
+    """Mean of kept readings per (region, country, year, month), from raw lines."""
+    keys = ["region", "country", "year", "month"]
+    return aggregate_kept(lines, keys, avgtemperature=F.avg).select(*keys, "avgtemperature", "readings")
 
 
-def city_yearly_mean_temperature(readings: DataFrame) -> DataFrame:
-    """Mean of kept readings per (region, country, state, city, year)."""
-    return readings.groupBy("region", "country", "state", "city", "year").agg(
-        F.avg("reading").alias("avgtemperature"), F.count("*").alias("readings"))
+def city_yearly_mean_temperature(lines: DataFrame) -> DataFrame:
+    """Mean of kept readings per (region, country, state, city, year), from raw lines."""
+    keys = ["region", "country", "state", "city", "year"]
+    return aggregate_kept(lines, keys, avgtemperature=F.avg).select(*keys, "avgtemperature", "readings")
 
 
 # ---------------------------------------------------------------------- energy

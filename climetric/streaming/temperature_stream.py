@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from climetric.operators.keys import latest_by_key
-from climetric.operators.temperature import kept_readings
+from climetric.operators.temperature import aggregate_kept
 from climetric.streaming.sinks import batch_writer
 
 LINE_SCHEMA = StructType([
@@ -26,8 +26,8 @@ GROUP = ("region", "country", "year")
 
 
 def running_totals(lines: DataFrame) -> DataFrame:
-    return kept_readings(lines).groupBy(*GROUP).agg(
-        F.sum("reading").alias("reading_sum"), F.count("*").alias("readings"))
+    """Sum and count of kept readings per group (groups with a kept reading only)."""
+    return aggregate_kept(lines, list(GROUP), reading_sum=F.sum)
 
 
 def stream_temperature_yearly_means(spark: SparkSession, landing_dir: str, table_path: str,

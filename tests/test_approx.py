@@ -10,8 +10,9 @@ from climetric.sources.landing import read_landing_table
 
 
 def test_distinct_cities(spark, data_dir):
-    readings = kept_readings(read_landing_table(spark, f"{data_dir}/sf0.01", "temperature_lines"))
-    est = approx.approx_distinct_cities_by_country_year(readings)
+    lines = read_landing_table(spark, f"{data_dir}/sf0.01", "temperature_lines")
+    readings = kept_readings(lines)
+    est = approx.approx_distinct_cities_by_country_year(lines)
     exact = readings.groupBy("region", "country", "year").agg(
         F.count_distinct(F.struct("state", "city")).alias("exact"))
     rows = est.join(exact, ["region", "country", "year"], "full").collect()
@@ -23,9 +24,10 @@ def test_distinct_cities(spark, data_dir):
 
 
 def test_quantiles(spark, data_dir):
-    readings = kept_readings(read_landing_table(spark, f"{data_dir}/sf0.01", "temperature_lines"))
+    lines = read_landing_table(spark, f"{data_dir}/sf0.01", "temperature_lines")
+    readings = kept_readings(lines)
     est = {(r.region, r.country, r.year): r for r in
-           approx.approx_temperature_quantiles_by_country_year(readings).collect()}
+           approx.approx_temperature_quantiles_by_country_year(lines).collect()}
     groups = readings.groupBy("region", "country", "year").agg(
         F.sort_array(F.collect_list("reading")).alias("values")).collect()
     for g in groups:
