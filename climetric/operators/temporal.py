@@ -34,6 +34,17 @@ def with_previous_year(df: DataFrame, keys: Sequence[str], measures: Sequence[st
     return paired.filter(F.col("_prev_year") == F.col(year) - 1).drop("_prev_year")
 
 
+def with_previous_value(df: DataFrame, keys: Sequence[str], measure: str, year: str = "year",
+                        prefix: str = "prev_") -> DataFrame:
+    """Add the same keys' ``measure`` of year - 1, NULL when that year is absent; keeps every row.
+
+    The input must be unique per (keys, year) with non-NULL keys and year.
+    """
+    w = Window.partitionBy(*keys).orderBy(year)
+    follows = F.lag(year).over(w) == F.col(year) - 1
+    return df.withColumn(f"{prefix}{measure}", F.when(follows, F.lag(measure).over(w)))
+
+
 def offsets(lo: int, hi: int):
     """Array column of the integer offsets lo..hi inclusive."""
     return F.sequence(F.lit(lo), F.lit(hi))

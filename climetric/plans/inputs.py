@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climetric.operators.disasters import DisasterStar
 from climetric.operators.energy import current_documents
+from climetric.operators.materialize import materialize
 from climetric.operators.policies import current_policies
 from climetric.operators.temperature import yearly_temperature
 from climetric.sources.landing import read_landing_table
@@ -20,6 +21,7 @@ class WarehouseInputs:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._yearly: dict[float, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         return read_landing_table(self.spark, self.source_dir, name)
@@ -39,8 +41,17 @@ class WarehouseInputs:
 
     # Cleaned warehouse tables
     def temperature(self, min_value: float = 0.0) -> DataFrame:
-        """Yearly mean temperature per (region, country, year)."""
-        return yearly_temperature(self.temperature_lines(), min_value=min_value)
+        """Yearly mean temperature per (region, country, year), materialised once.
+
+        Analyses filter and join this table on its keys; against the lazy plan
+        Catalyst would push those predicates into the parsing of every raw
+        line and parse again.  The materialised table is small (one row per
+        country-year) and is shared by every use in this job.
+        """
+        if min_value not in self._yearly:
+            self._yearly[min_value] = materialize(
+                yearly_temperature(self.temperature_lines(), min_value=min_value))
+        return self._yearly[min_value]
 
     def policies(self) -> DataFrame:
         """Keyed policy table (last valid record per key)."""

@@ -15,6 +15,7 @@ from climetric.operators import temperature as temperature_ops
 from climetric.operators.disasters import disaster_details as details_of
 from climetric.operators.disasters import disaster_details_as_written as details_as_written_of
 from climetric.plans import analyses, approx, pipelines, quality, reports
+from climetric.operators.materialize import materialize
 from climetric.plans.inputs import WarehouseInputs
 from climetric.sources.warehouse import Warehouse
 
@@ -98,12 +99,12 @@ def disasters_before_after_first_policy_full(spark, source_dir):
 
 def energy_around_disasters(spark, source_dir):
     w = WarehouseInputs(spark, source_dir)
-    return analyses.energy_around_disasters(w.star(), w.energy())
+    return analyses.energy_around_disasters(w.star(), materialize(w.energy()))
 
 
 def energy_around_disasters_skip_nulls(spark, source_dir):
     w = WarehouseInputs(spark, source_dir)
-    return analyses.energy_around_disasters(w.star(), w.energy(), skip_nulls=True)
+    return analyses.energy_around_disasters(w.star(), materialize(w.energy()), skip_nulls=True)
 
 
 def disasters_and_policies(spark, source_dir):
@@ -118,7 +119,7 @@ def temperature_range_by_disaster_type(spark, source_dir):
 
 def policy_emission_delay(spark, source_dir):
     w = WarehouseInputs(spark, source_dir)
-    return analyses.policy_emission_delay(w.policies(), w.energy())
+    return analyses.policy_emission_delay(w.policies(), materialize(w.energy()))
 
 
 def policy_response_delay(spark, source_dir):

@@ -8,7 +8,7 @@ from climetric.functions.regions import DISASTER, ENERGY, IPCC, harmonize_region
 from climetric.functions.rowmath import row_total
 from climetric.operators.disasters import DisasterStar, with_continent
 from climetric.operators.temperature import aggregate_kept
-from climetric.operators.temporal import with_previous_year
+from climetric.operators.temporal import with_previous_value, with_previous_year
 from climetric.plans.analyses import FOSSIL, RENEWABLE, harmonized_temperature
 
 MEASURES = ("hydro_twh", "solar_twh", "wind_twh", "nuclear_twh", "coal_ton", "gas_m3", "oil_m3",
@@ -33,15 +33,17 @@ def warming_trend_by_country(temperature: DataFrame, min_years: int = 5) -> Data
 
 def temperature_anomaly_by_country_year(temperature: DataFrame, first: int = 1995,
                                         last: int = 2004) -> DataFrame:
-    """Each country-year's departure from the country's own baseline period mean."""
-    baseline = (
-        temperature.filter(F.col("year").between(first, last))
-        .groupBy("region", "country").agg(F.avg("avgtemperature").alias("baseline"))
-        .filter(F.col("baseline").isNotNull())
-    )
+    """Each country-year's departure from the country's own baseline period mean.
+
+    The baseline is a window aggregate over the country's rows, so the yearly
+    table is computed once and never joined with itself.
+    """
+    country = Window.partitionBy("region", "country")
+    in_period = F.col("year").between(first, last)
+    baseline = F.avg(F.when(in_period, F.col("avgtemperature"))).over(country)
     return (
-        temperature.filter(F.col("year").isNotNull())
-        .join(baseline, ["region", "country"])
+        temperature.withColumn("baseline", baseline)
+        .filter(F.col("year").isNotNull() & F.col("baseline").isNotNull())
         .select("region", "country", "year", "avgtemperature", "baseline",
                 (F.col("avgtemperature") - F.col("baseline")).alias("anomaly"))
     )
@@ -148,8 +150,6 @@ def warming_vs_disasters_by_region(temperature: DataFrame, star: DisasterStar) -
         .filter(F.col("region").isNotNull() & F.col("year").isNotNull())
         .groupBy("region", "year").agg(F.avg("avgtemperature").alias("avg_temperature"))
     )
-    prev = per_region.select("region", (F.col("year") + 1).alias("year"),
-                             F.col("avg_temperature").alias("_prev"))
     counted = star.events.groupBy("regionid", "year").agg(F.count("*").alias("n"))
     disasters = (
         star.resolve({"region": "region_name"}, events=counted)
@@ -157,10 +157,10 @@ def warming_vs_disasters_by_region(temperature: DataFrame, star: DisasterStar) -
         .groupBy("region", "year").agg(F.sum("n").alias("disaster_count"))
     )
     return (
-        per_region.join(prev, ["region", "year"], "left")
+        with_previous_value(per_region, ["region"], "avg_temperature")
         .join(disasters, ["region", "year"], "left")
         .select("region", "year", "avg_temperature",
-                (F.col("avg_temperature") - F.col("_prev")).alias("temp_increase"),
+                (F.col("avg_temperature") - F.col("prev_avg_temperature")).alias("temp_increase"),
                 F.coalesce(F.col("disaster_count"), F.lit(0)).cast("bigint").alias("disaster_count"))
     )
 
