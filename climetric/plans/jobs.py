@@ -259,6 +259,31 @@ def approx_top_event_names(spark, source_dir):
     return approx.approx_top_event_names(WarehouseInputs(spark, source_dir).raw("disaster_events"))
 
 
+def policy_text_near_duplicates(spark, source_dir, threshold: float = 0.8):
+    """Pairs of policy texts whose word 3-shingle Jaccard similarity is at least ``threshold``."""
+    from climetric.plans.text_similarity import near_duplicate_pairs
+    return near_duplicate_pairs(WarehouseInputs(spark, source_dir).policy_records(), threshold)
+
+
+def energy_mix_clusters(spark, source_dir, k: int = 4):
+    from climetric.plans import models
+    return models.energy_mix_clusters(WarehouseInputs(spark, source_dir).energy(), k=k)
+
+
+def policy_type_classifier(spark, source_dir):
+    from climetric.plans import models
+    return models.policy_type_classifier(WarehouseInputs(spark, source_dir).policies())
+
+
+def disaster_count_forecast(spark, source_dir):
+    from climetric.plans import models
+    w = WarehouseInputs(spark, source_dir)
+    by_region = reports.warming_vs_disasters_by_region(w.temperature(), w.star())
+    fossil = analyses.energy_region_totals(w.energy()).select(
+        "region", "year", F.col("fossil").alias("total_fossil"))
+    return models.disaster_count_forecast(by_region, fossil)
+
+
 # ---------------------------------------------------------- energy documents
 
 def current_energy_documents(spark, source_dir):
