@@ -63,15 +63,16 @@ def disaster_details_as_written(star: DisasterStar) -> DataFrame:
     """Details where every disaster with a non-NULL subgroup id is paired with every subgroup row.
 
     This reproduces a join whose condition compares a column with itself.  The
-    pairing is with the subgroup lookup, a fixed-size dimension, so the product
-    grows only linearly with the fact table.
+    pairing is with the subgroup lookup, a small dimension, so the product
+    grows only linearly with the fact table; Catalyst broadcasts the lookup
+    when its measured size is under the broadcast threshold.
     """
     resolved = star.resolve(
         {"type": "disaster_type", "subtype": "disaster_subtype",
          "region": "region_name", "country": "country_name"},
         events=star.events.filter(F.col("disastersubgroupid").isNotNull()),
     )
-    every_subgroup = F.broadcast(star.subgroups.select(F.col("name").alias("disaster_subgroup")))
+    every_subgroup = star.subgroups.select(F.col("name").alias("disaster_subgroup"))
     return resolved.crossJoin(every_subgroup).select(
         "year", "region_name", "country_name", "disaster_type", "disaster_subtype",
         "disaster_subgroup")

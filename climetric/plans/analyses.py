@@ -86,7 +86,7 @@ def fossil_vs_disasters_as_written(energy: DataFrame, star: DisasterStar) -> Dat
     """
     kept = disaster_details_as_written_counts(star)
     subgroup_rows = star.subgroups.select(F.col("name").alias("disaster_subgroup"))
-    weighted = kept.crossJoin(F.broadcast(subgroup_rows))
+    weighted = kept.crossJoin(subgroup_rows)
     named = [
         F.sum(F.when(F.col("disaster_subgroup") == name, F.col("kept")).otherwise(0))
         .alias(f"{name.lower()}_disasters")

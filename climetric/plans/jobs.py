@@ -27,6 +27,15 @@ def _register(spark: SparkSession, df: DataFrame, view: str) -> DataFrame:
     return spark.table(view)
 
 
+def _register_and_export(spark: SparkSession, df: DataFrame, view: str) -> DataFrame:
+    """Register the view, export its whole content for reporting, return the exported rows.
+
+    The result is read back from the export, so the analysis runs once.
+    """
+    path = Warehouse.open(spark).export(view, _register(spark, df, view))
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------------ the views
 
 def harmonized_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,10 +55,8 @@ def disaster_details_as_written(spark: SparkSession, source_dir: str) -> DataFra
 
 def fossil_vs_disasters(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
-    view = _register(spark, analyses.fossil_vs_disasters(w.energy(), details_of(w.star())),
-                     VIEW_NAMES["fossil_vs_disasters"])
-    Warehouse.open(spark).export(VIEW_NAMES["fossil_vs_disasters"], view)
-    return view
+    return _register_and_export(spark, analyses.fossil_vs_disasters(w.energy(), details_of(w.star())),
+                                VIEW_NAMES["fossil_vs_disasters"])
 
 
 def fossil_vs_disasters_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,10 +66,8 @@ def fossil_vs_disasters_as_written(spark: SparkSession, source_dir: str) -> Data
 
 def policy_effect_on_energy(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
-    view = _register(spark, analyses.policy_effect_on_energy(w.energy(), w.policies()),
-                     VIEW_NAMES["policy_effect_on_energy"])
-    Warehouse.open(spark).export(VIEW_NAMES["policy_effect_on_energy"], view)
-    return view
+    return _register_and_export(spark, analyses.policy_effect_on_energy(w.energy(), w.policies()),
+                                VIEW_NAMES["policy_effect_on_energy"])
 
 
 # ------------------------------------------------------------------ analyses

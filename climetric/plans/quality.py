@@ -20,19 +20,24 @@ def temperature_file_quality(lines: DataFrame) -> DataFrame:
 def disaster_orphan_references(star: DisasterStar) -> DataFrame:
     """NULL and unknown lookup ids of disasters, one row per kind of reference.
 
-    One scan of the fact table: each lookup contributes a marker column via a
-    left join on its id, and all ten counts come from one aggregation.
+    The fact table is first reduced to counts per combination of ids (a
+    map-side combined aggregation), so the lookup joins see one row per
+    distinct combination rather than one per disaster, however skewed the ids.
+    Each lookup then contributes a marker column via a left join, and all ten
+    counts come from one aggregation.
     """
     kinds = ("country", "region", "subgroup", "type", "subtype")
-    events = star.events
+    id_cols = [star.lookup(kind)[0] for kind in kinds]
+    events = star.events.groupBy(*id_cols).agg(F.count("*").alias("_n"))
     counts = []
     for kind in kinds:
         id_col, table = star.lookup(kind)
         known = table.select(F.col(id_col), F.lit(True).alias(f"_known_{kind}")).dropDuplicates([id_col])
         events = events.join(known, id_col, "left")
+        unknown = F.col(id_col).isNotNull() & F.col(f"_known_{kind}").isNull()
         counts += [
-            F.count_if(F.col(id_col).isNull()).alias(f"{kind}_null"),
-            F.count_if(F.col(id_col).isNotNull() & F.col(f"_known_{kind}").isNull()).alias(f"{kind}_unknown"),
+            F.sum(F.when(F.col(id_col).isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias(f"{kind}_null"),
+            F.sum(F.when(unknown, F.col("_n")).otherwise(0)).cast("bigint").alias(f"{kind}_unknown"),
         ]
     totals = events.agg(*counts)
     stack = ", ".join(f"'{k}', {k}_null, {k}_unknown" for k in kinds)
