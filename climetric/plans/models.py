@@ -17,7 +17,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -164,4 +163,4 @@ def forecast_coefficients(by_region: DataFrame, fossil: DataFrame) -> list[float
 
 
 __all__ = ["energy_mix_clusters", "energy_mix_shares", "policy_type_classifier",
-           "disaster_count_forecast", "forecast_coefficients", "vector_to_array"]
+           "disaster_count_forecast", "forecast_coefficients"]

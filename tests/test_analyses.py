@@ -12,6 +12,7 @@ ENERGY_SCHEMA = ("doc_id string, country string, region string, year int, hydro_
 
 @pytest.fixture(scope="module")
 def warehouse(spark):
+    """A small warehouse made up for the test, with results worked out by hand."""
     temperature = spark.createDataFrame(
         [("Europe", "Alba", 2000, 50.0), ("Europe", "Alba", 2001, 52.0),
          ("Europe", "Brit", 2000, 40.0), ("Europe", "Brit", 2001, 41.0)],

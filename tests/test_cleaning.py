@@ -7,6 +7,7 @@ from pyspark.sql import Row
 
 from climetric.operators import energy, policies, temperature
 
+# Lines made up for the test, one per cleaning rule.
 LINES = [
     ("Region,Country,State,City,Month,Day,Year,Temp", "header"),
     ("Europe,Alba,,A,1,1,2000,50.0", None),
@@ -51,6 +52,7 @@ def test_min_value_keeps_subzero(lines):
     assert got[2000] == pytest.approx((50 + 60 + 0 + 10 - 1.5 + 45.5) / 6)
 
 
+# Policy records made up for the test.
 RECORDS = [
     (1, "1", 'Tax; on "coal"', "2001", "Europe", "Tax", "Energy", "1,5", "Alba"),
     (2, "2", "", "2001", "Europe", "Tax", "", "n/a", "Alba"),
@@ -101,6 +103,7 @@ def _doc(**fields):
 
 _MISSING = object()
 
+# Energy documents made up for the test, one per typing rule.
 DOCS = {
     "text": (_doc(nuclear_twh="4.5"), {"nuclear_twh": 4.5}),
     "na": (_doc(nuclear_twh="N/A"), {"nuclear_twh": None}),

@@ -1,12 +1,12 @@
-"""Every job against its DuckDB reference statement, on the small and the odd tables."""
+"""Every job against its restated DuckDB statement, on the small and the odd tables."""
 
 import pytest
 
 from climetric.plans import jobs
-from climetric.plans.reference_sql import REFERENCE_SQL
+from climetric.plans.restated_sql import RESTATED_SQL
 from compare import diff, duckdb_connection
 
-CHECKED = sorted(name for name in REFERENCE_SQL if hasattr(jobs, name))
+CHECKED = sorted(name for name in RESTATED_SQL if hasattr(jobs, name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -14,7 +14,7 @@ CHECKED = sorted(name for name in REFERENCE_SQL if hasattr(jobs, name))
 def test_matches_reference(spark, data_dir, folder, name):
     source = f"{data_dir}/{folder}"
     got = [tuple(r) for r in getattr(jobs, name)(spark, source).collect()]
-    expected = duckdb_connection(source).execute(REFERENCE_SQL[name]).fetchall()
+    expected = duckdb_connection(source).execute(RESTATED_SQL[name]).fetchall()
     assert not diff(got, expected), diff(got, expected)
 
 

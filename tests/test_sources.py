@@ -10,6 +10,9 @@ from climetric.sources import files
 from climetric.sources.jdbc import read_jdbc_table
 
 
+# Every file below is made up for the test.
+
+
 def test_temperature_files(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "temps")
     os.makedirs(folder)

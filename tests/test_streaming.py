@@ -32,6 +32,7 @@ def doc(doc_id, rev, **fields):
 
 
 def change_pages():
+    """Feed pages made up for the test: an edit, a replay, a deletion, a missing body, a re-send."""
     from datetime import datetime
     t = datetime(2024, 1, 1)
     return [
