@@ -148,9 +148,13 @@ def feed_rows(changes: DataFrame) -> DataFrame:
 
 
 def append_log_as_written(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Snapshot rows plus one row per delivered change body, duplicates included."""
+    """Snapshot rows plus one row per delivered change body, duplicates included.
+
+    Every delivered copy of a change counts (replays and re-sends too); a
+    deletion adds nothing and removes nothing.
+    """
     base = clean_documents(snapshot, keep=())
-    delivered = clean_documents(changes.filter(F.col("body").isNotNull()), keep=())
+    delivered = clean_documents(changes.filter(~F.col("deleted") & F.col("body").isNotNull()), keep=())
     return base.unionByName(delivered)
 
 

@@ -146,3 +146,42 @@ def refresh_warehouse(inputs, wh: Warehouse) -> DataFrame:
         c = table.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         counted = c if counted is None else counted.unionByName(c)
     return counted.unionByName(replicated)
+
+
+# ---------------------------------------------------------------- from files
+
+def ingest_temperature_files(spark, path: str, wh: Warehouse) -> DataFrame:
+    """Daily temperature text files -> the yearly temperature text table."""
+    from climetric.sources.files import read_daily_temperature_files
+    return ingest_temperatures(read_daily_temperature_files(spark, path), wh)
+
+
+def ingest_policy_csv(spark, path: str, wh: Warehouse, merge_existing: bool = True) -> DataFrame:
+    """Policy CSV files -> quarantine plus keyed snapshot (upserted into the stored one)."""
+    from climetric.sources.files import read_policy_csv
+    return ingest_policies(read_policy_csv(spark, path), wh, merge_existing=merge_existing)
+
+
+def backfill_energy_files(spark, path: str, wh: Warehouse, table: str = "energy") -> DataFrame:
+    """Exported snapshot pages (``{"rows": [{"doc": ...}]}``) -> the year-partitioned energy table."""
+    from climetric.sources.files import read_document_snapshot
+    return backfill_energy(read_document_snapshot(spark, path), wh, table)
+
+
+def replicate_from_jdbc(spark, url: str, properties: dict[str, str], wh: Warehouse,
+                        tables: dict[str, str] | None = None,
+                        fact_partitioning: dict | None = None) -> DataFrame:
+    """Copy the relational disaster tables over JDBC; connection settings come from the caller.
+
+    ``tables`` maps source table names to landing names (default: the seven
+    disaster tables under their landing names).  ``fact_partitioning`` holds
+    ``partition_column``, ``lower_bound``, ``upper_bound`` and ``num_partitions``
+    for a parallel read of the fact table.
+    """
+    from climetric.sources.jdbc import read_jdbc_table
+    names = tables or {name: name for name in DISASTER_TABLES}
+    frames = {}
+    for source, landing in names.items():
+        split = fact_partitioning if landing == "disaster_events" else None
+        frames[landing] = read_jdbc_table(spark, url, source, properties, **(split or {}))
+    return replicate_tables(frames, wh)

@@ -19,3 +19,12 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
                            upperBound=upper_bound, numPartitions=num_partitions,
                            properties=properties)
+
+
+def read_keyed_table(spark: SparkSession, source_format: str, options: dict[str, str]) -> DataFrame:
+    """Full scan of a table in a keyed store through its Spark connector.
+
+    ``source_format`` and ``options`` name the connector and its settings
+    (hosts, keyspace, table, credentials), all passed in by the caller.
+    """
+    return spark.read.format(source_format).options(**options).load()

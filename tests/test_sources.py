@@ -85,3 +85,21 @@ def test_jdbc_partitioned_read(spark, scratch_dir):
     assert split.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in split.collect())
     assert whole.count() == 100
+
+
+def test_replicate_from_jdbc(spark, scratch_dir):
+    from climetric.plans.pipelines import replicate_from_jdbc
+    from climetric.sources.warehouse import Warehouse
+    url = f"jdbc:derby:{scratch_dir}/derby2;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    spark.range(1, 51).selectExpr("id AS disasterid", "CAST(2000 AS INT) AS year").write.jdbc(
+        url, "EVENTS", properties=props)
+    spark.createDataFrame([(1, "Alba")], "countryid bigint, name string").write.jdbc(url, "COUNTRIES", properties=props)
+    wh = Warehouse(spark, "replica_test", f"{scratch_dir}/wh")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS replica_test LOCATION '{scratch_dir}/wh'")
+    sizes = replicate_from_jdbc(spark, url, props, wh, {"EVENTS": "disaster_events", "COUNTRIES": "disaster_countries"},
+                                {"partition_column": "DISASTERID", "lower_bound": 1, "upper_bound": 51,
+                                 "num_partitions": 3})
+    assert sorted(tuple(r) for r in sizes.collect()) == [("country", 1), ("disaster", 50)]
+    again = replicate_from_jdbc(spark, url, props, wh, {"EVENTS": "disaster_events"})
+    assert [tuple(r) for r in again.collect()] == [("disaster", 50)]
