@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from climetric.operators.rows import rows_where
 from climetric.functions.documents import (
     is_object,
     is_present,
@@ -95,19 +96,19 @@ def classify_documents(docs: DataFrame, id_col: str = "doc_id", body_col: str =
 
 def clean_documents(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), keep_zero: bool = False,
                     id_col: str = "doc_id", body_col: str = "body") -> DataFrame:
-    """Usable documents flattened to ``keep`` columns plus the energy columns."""
+    """Usable documents flattened to ``keep`` columns plus the energy columns.
+
+    The body is parsed once per document: values and skip reason are computed
+    from the same parsed value, then usable rows are selected.
+    """
     classified = classify_documents(docs, id_col, body_col)
-    return classified.filter(F.col("reason").isNull()).select(
-        *[F.col(c) for c in keep], *energy_values(F.col("doc"), keep_zero))
+    values = classified.select(*[F.col(c) for c in keep], *energy_values(F.col("doc"), keep_zero), "reason")
+    return rows_where(values, F.col("reason").isNull(), [*keep, *ENERGY_COLUMNS])
 
 
 def document_rejects(docs: DataFrame) -> DataFrame:
     """doc_id and first skip reason of every unusable snapshot document."""
-    return (
-        classify_documents(docs)
-        .filter(F.col("reason").isNotNull())
-        .select("doc_id", "reason")
-    )
+    return rows_where(classify_documents(docs), F.col("reason").isNotNull(), ["doc_id", "reason"])
 
 
 def current_bodies(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -132,8 +133,10 @@ def current_bodies(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 def current_documents(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Cleaned current state: doc_id, rev (the body's _rev) and the energy columns."""
     bodies = with_document(current_bodies(snapshot, changes))
-    return bodies.filter(reject_reason(F.col("doc_id"), F.col("doc")).isNull()).select(
-        "doc_id", json_string(F.col("doc"), "$._rev").alias("rev"), *energy_values(F.col("doc")))
+    values = bodies.select("doc_id", json_string(F.col("doc"), "$._rev").alias("rev"),
+                           *energy_values(F.col("doc")),
+                           reject_reason(F.col("doc_id"), F.col("doc")).alias("reason"))
+    return rows_where(values, F.col("reason").isNull(), ["doc_id", "rev", *ENERGY_COLUMNS])
 
 
 def applied_changes(changes: DataFrame) -> DataFrame:

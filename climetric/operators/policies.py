@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from climetric.functions.text import decimal_comma, strict_int
 from climetric.operators.keys import latest_by_key
+from climetric.operators.rows import rows_where
 
 POLICY_KEY = ("ipcc_region", "year", "index")
 POLICY_COLUMNS = ("ipcc_region", "year", "index", "bm25_score_first", "policy_raw",
@@ -48,16 +49,13 @@ def parse_policy_records(records: DataFrame, extra: tuple = ()) -> DataFrame:
 
 
 def valid_policy_records(records: DataFrame) -> DataFrame:
-    return parse_policy_records(records).filter(F.col("reason").isNull()).drop("reason")
+    """Valid records: record_no and the typed policy columns."""
+    return rows_where(parse_policy_records(records), F.col("reason").isNull(), ["record_no", *POLICY_COLUMNS])
 
 
 def policy_record_rejects(records: DataFrame) -> DataFrame:
     """record_no and reason of every invalid record."""
-    return (
-        parse_policy_records(records)
-        .filter(F.col("reason").isNotNull())
-        .select("record_no", "reason")
-    )
+    return rows_where(parse_policy_records(records), F.col("reason").isNotNull(), ["record_no", "reason"])
 
 
 def upsert_policies(valid: DataFrame) -> DataFrame:

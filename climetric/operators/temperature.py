@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from climetric.functions.text import parse_decimal, strict_int, trim_control
+from climetric.operators.rows import rows_where
 
 # Rejection reasons, in the order the tests are applied.
 REJECT_REASONS = ("header", "short", "date", "reading", "negative")
@@ -73,20 +74,15 @@ def classify_lines(lines: DataFrame, line_col: str = "line", min_value: float =
 
 def kept_readings(lines: DataFrame, min_value: float = 0.0) -> DataFrame:
     """Readings that pass every test: region, country, state, city, month, year, reading."""
-    return (
-        classify_lines(lines, min_value=min_value)
-        .filter(F.col("reason").isNull())
-        .select("region", "country", "state", "city", "month", "year", "reading")
-    )
+    classified = classify_lines(lines, min_value=min_value)
+    return rows_where(classified, F.col("reason").isNull(),
+                      ["region", "country", "state", "city", "month", "year", "reading"])
 
 
 def rejected_lines(lines: DataFrame, min_value: float = 0.0) -> DataFrame:
     """One row per dropped line with the first failing test: line_id, file_name, reason."""
-    return (
-        classify_lines(lines, min_value=min_value)
-        .filter(F.col("reason").isNotNull())
-        .select("line_id", "file_name", "reason")
-    )
+    classified = classify_lines(lines, min_value=min_value)
+    return rows_where(classified, F.col("reason").isNotNull(), ["line_id", "file_name", "reason"])
 
 
 def aggregate_kept(lines: DataFrame, keys: list[str], min_value: float = 0.0, **aggs) -> DataFrame:
