@@ -8,7 +8,9 @@
   continent from this year's warming, fossil use and disaster count.
 
 All three fit on distributed DataFrames; only model parameters (a few numbers
-per cluster, class or feature) live on the driver.
+per cluster, class or feature) live on the driver.  Each model's input is a
+small derived table; it is materialised once before fitting, because fitting
+passes over its input several times (k-means once per iteration).
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, St
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window, functions as F
 
+from climetric.operators.materialize import materialize
+
 # Approximate energy content used to put fossil quantities in TWh:
 # hard coal 7.0 MWh per tonne, natural gas 10.5 kWh per cubic metre,
 # crude oil 9.8 MWh per cubic metre.
@@ -59,7 +63,7 @@ def energy_mix_shares(energy: DataFrame, recent_years: int = 5) -> DataFrame:
 
 def energy_mix_clusters(energy: DataFrame, k: int = 4, recent_years: int = 5, seed: int = 7) -> DataFrame:
     """Countries grouped by similar energy mix: country, the three shares, cluster."""
-    shares = energy_mix_shares(energy, recent_years)
+    shares = materialize(energy_mix_shares(energy, recent_years))
     features = VectorAssembler(inputCols=["renewable_share", "fossil_share", "nuclear_share"],
                                outputCol="features").transform(shares)
     countries = shares.count()
@@ -88,7 +92,7 @@ def policy_type_classifier(policies: DataFrame, num_features: int = 1 << 16) ->
     Returns the held-out rows: ipcc_region, year, index, policy_type (normalised),
     predicted_type, correct.
     """
-    labelled = policy_type_labels(policies)
+    labelled = materialize(policy_type_labels(policies))
     test = held_out(labelled)
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep")
     pipeline = Pipeline(stages=[
@@ -132,7 +136,7 @@ def disaster_count_forecast(by_region: DataFrame, fossil: DataFrame) -> DataFram
     Returns region, year (the forecast year), based_on_year, disaster_count
     (of that base year) and forecast_disasters.
     """
-    rows = forecast_training_rows(by_region, fossil)
+    rows = materialize(forecast_training_rows(by_region, fossil))
     complete = F.lit(True)
     for c in FORECAST_FEATURES:
         complete = complete & F.col(c).isNotNull()
