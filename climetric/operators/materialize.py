@@ -16,8 +16,12 @@ from climetric.session import checkpoint_root
 
 
 def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder (set from the session's settings when unset)."""
     spark = df.sparkSession
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
+    try:
+        context = spark.sparkContext
+    except Exception:  # a Spark Connect session checkpoints on the server
+        context = None
+    if context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(f"{checkpoint_root(spark)}/lineage")
     return df.checkpoint(eager=True)

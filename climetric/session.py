@@ -41,12 +41,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for streaming checkpoints and lineage cuts."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = _context_checkpoint_dir(spark)
     if configured:
         return _strip_slash(configured)
     return _strip_slash(spark.conf.get("spark.sql.warehouse.dir")) + "/_checkpoints"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The SparkContext's checkpoint folder; None when unset or without a local context (Spark Connect)."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the warehouse (external tables, exports, quarantine)."""
     return _strip_slash(spark.conf.get("spark.sql.warehouse.dir"))
