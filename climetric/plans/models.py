@@ -3,7 +3,8 @@
 * ``energy_mix_clusters``: k-means over each country's renewable, fossil and
   nuclear shares of its recent energy use.
 * ``policy_type_classifier``: a text classifier (TF-IDF features, naive Bayes)
-  that predicts a policy's type from its text.
+  that predicts a policy's type from its text, cross-fitted so that every
+  record is labelled by a model trained without it.
 * ``disaster_count_forecast``: a linear model of next year's disaster count per
   continent from this year's warming, fossil use and disaster count.
 
@@ -81,33 +82,42 @@ def policy_type_labels(policies: DataFrame) -> DataFrame:
             .filter(F.col("label_text") != ""))
 
 
-def held_out(df: DataFrame, share: int = 5) -> F.Column:
-    """Deterministic 1-in-``share`` split on the policy key."""
-    return (F.abs(F.xxhash64("ipcc_region", "year", "index")) % share) == 0
+def fold_of(folds: int) -> F.Column:
+    """Deterministic fold number of a policy, from a hash of its key."""
+    return F.pmod(F.xxhash64("ipcc_region", "year", "index"), F.lit(folds)).cast("int")
 
 
-def policy_type_classifier(policies: DataFrame, num_features: int = 1 << 16) -> DataFrame:
-    """Train on four fifths of the keyed policies and label the held-out fifth.
+def policy_type_classifier(policies: DataFrame, folds: int = 5, num_features: int = 1 << 16) -> DataFrame:
+    """Label every keyed policy with a type predicted by a model that never saw it.
 
-    Returns the held-out rows: ipcc_region, year, index, policy_type (normalised),
-    predicted_type, correct.
+    Policies are split into ``folds`` folds by key hash; for each fold a naive
+    Bayes model is trained on the other folds and labels that fold, so every
+    record gets an out-of-sample prediction and none is left out.  Text
+    features (tokens, hashed term frequencies, inverse document frequencies)
+    carry no labels and are computed once for all records.
+    Returns ipcc_region, year, index, policy_type (normalised), predicted_type,
+    correct, fold.
     """
-    labelled = materialize(policy_type_labels(policies))
-    test = held_out(labelled)
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep")
-    pipeline = Pipeline(stages=[
+    labelled = policy_type_labels(policies).withColumn("fold", fold_of(folds))
+    features = Pipeline(stages=[
         RegexTokenizer(inputCol="policy_raw", outputCol="tokens", pattern=r"\W+"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
-        indexer,
-        NaiveBayes(smoothing=1.0, featuresCol="features", labelCol="label"),
-    ])
-    model = pipeline.fit(labelled.filter(~test))
-    labels = model.stages[3].labels
-    predicted = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
-    scored = predicted.transform(model.transform(labelled.filter(test)))
-    return scored.select("ipcc_region", "year", "index", F.col("label_text").alias("policy_type"),
-                         "predicted_type", (F.col("label_text") == F.col("predicted_type")).alias("correct"))
+        StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
+    ]).fit(labelled)
+    prepared = materialize(features.transform(labelled).select(
+        "ipcc_region", "year", "index", "label_text", "fold", "features", "label"))
+    labels = features.stages[3].labels
+    scored = None
+    for fold in range(folds):
+        model = NaiveBayes(smoothing=1.0, featuresCol="features", labelCol="label").fit(
+            prepared.filter(F.col("fold") != fold))
+        part = model.transform(prepared.filter(F.col("fold") == fold))
+        scored = part if scored is None else scored.unionByName(part)
+    named = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels).transform(scored)
+    return named.select("ipcc_region", "year", "index", F.col("label_text").alias("policy_type"),
+                        "predicted_type", (F.col("label_text") == F.col("predicted_type")).alias("correct"),
+                        "fold")
 
 
 # ------------------------------------------------------ disaster forecasting

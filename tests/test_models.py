@@ -30,14 +30,15 @@ def test_policy_type_classifier_learns_signal(spark):
     policies = spark.createDataFrame(rows, "ipcc_region string, year int, index int, bm25_score_first double,"
                                            " policy_raw string, policy_type string, sector string, pays string")
     scored = models.policy_type_classifier(policies).collect()
-    assert len(scored) > 50
+    assert len(scored) == 600 and {r.fold for r in scored} == set(range(5))
     assert sum(r.correct for r in scored) / len(scored) > 0.95
 
 
-def test_policy_type_classifier_labels_every_held_out_record(spark, data_dir):
-    scored = jobs.policy_type_classifier(spark, f"{data_dir}/sf0.01")
-    rows = scored.collect()
-    assert rows and all(r.predicted_type is not None for r in rows)
+def test_policy_type_classifier_labels_every_record(spark, data_dir):
+    scored = jobs.policy_type_classifier(spark, f"{data_dir}/sf0.01").collect()
+    policies = jobs.ingest_policy_records(spark, f"{data_dir}/sf0.01").filter("trim(policy_type) != ''")
+    assert len(scored) == policies.count()
+    assert all(r.predicted_type is not None for r in scored)
 
 
 def test_forecast_is_least_squares(spark):
