@@ -7,6 +7,8 @@ needs, runs one analysis or loading job, performs the job's side effects
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from climetric.operators import energy as energy_ops
@@ -14,9 +16,10 @@ from climetric.operators import policies as policy_ops
 from climetric.operators import temperature as temperature_ops
 from climetric.operators.disasters import disaster_details as details_of
 from climetric.operators.disasters import disaster_details_as_written as details_as_written_of
-from climetric.plans import analyses, approx, pipelines, quality, reports
 from climetric.operators.materialize import materialize
+from climetric.plans import analyses, approx, models, pipelines, quality, reports
 from climetric.plans.inputs import WarehouseInputs
+from climetric.plans.text_similarity import near_duplicate_pairs
 from climetric.sources.warehouse import Warehouse
 
 VIEW_NAMES = pipelines.VIEW_NAMES
@@ -266,22 +269,18 @@ def approx_top_event_names(spark, source_dir):
 
 def policy_text_near_duplicates(spark, source_dir, threshold: float = 0.8):
     """Pairs of policy texts whose word 3-shingle Jaccard similarity is at least ``threshold``."""
-    from climetric.plans.text_similarity import near_duplicate_pairs
     return near_duplicate_pairs(WarehouseInputs(spark, source_dir).policy_records(), threshold)
 
 
 def energy_mix_clusters(spark, source_dir, k: int = 4):
-    from climetric.plans import models
     return models.energy_mix_clusters(WarehouseInputs(spark, source_dir).energy(), k=k)
 
 
 def policy_type_classifier(spark, source_dir):
-    from climetric.plans import models
     return models.policy_type_classifier(WarehouseInputs(spark, source_dir).policies())
 
 
 def disaster_count_forecast(spark, source_dir):
-    from climetric.plans import models
     w = WarehouseInputs(spark, source_dir)
     by_region = reports.warming_vs_disasters_by_region(w.temperature(), w.star())
     fossil = analyses.energy_region_totals(w.energy()).select(
@@ -357,5 +356,4 @@ def refresh_warehouse(spark, source_dir):
 
 
 def _run_suffix() -> str:
-    import uuid
     return uuid.uuid4().hex[:8]

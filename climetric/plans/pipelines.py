@@ -19,6 +19,8 @@ from climetric.operators.policies import (
     POLICY_COLUMNS, policy_record_rejects, upsert_policies, valid_policy_records,
 )
 from climetric.operators.temperature import rejected_lines, yearly_temperature
+from climetric.sources.files import read_daily_temperature_files, read_document_snapshot, read_policy_csv
+from climetric.sources.jdbc import read_jdbc_table
 from climetric.sources.warehouse import Warehouse, write_temperature_csv
 
 TEMPERATURE_SCHEMA = StructType([
@@ -152,19 +154,16 @@ def refresh_warehouse(inputs, wh: Warehouse) -> DataFrame:
 
 def ingest_temperature_files(spark, path: str, wh: Warehouse) -> DataFrame:
     """Daily temperature text files -> the yearly temperature text table."""
-    from climetric.sources.files import read_daily_temperature_files
     return ingest_temperatures(read_daily_temperature_files(spark, path), wh)
 
 
 def ingest_policy_csv(spark, path: str, wh: Warehouse, merge_existing: bool = True) -> DataFrame:
     """Policy CSV files -> quarantine plus keyed snapshot (upserted into the stored one)."""
-    from climetric.sources.files import read_policy_csv
     return ingest_policies(read_policy_csv(spark, path), wh, merge_existing=merge_existing)
 
 
 def backfill_energy_files(spark, path: str, wh: Warehouse, table: str = "energy") -> DataFrame:
     """Exported snapshot pages (``{"rows": [{"doc": ...}]}``) -> the year-partitioned energy table."""
-    from climetric.sources.files import read_document_snapshot
     return backfill_energy(read_document_snapshot(spark, path), wh, table)
 
 
@@ -178,7 +177,6 @@ def replicate_from_jdbc(spark, url: str, properties: dict[str, str], wh: Warehou
     ``partition_column``, ``lower_bound``, ``upper_bound`` and ``num_partitions``
     for a parallel read of the fact table.
     """
-    from climetric.sources.jdbc import read_jdbc_table
     names = tables or {name: name for name in DISASTER_TABLES}
     frames = {}
     for source, landing in names.items():
