@@ -1,10 +1,19 @@
 """Apply policy records to the keyed policy table as they arrive.
 
-Each micro-batch quarantines its invalid records, merges its valid records
-with the previous snapshot of the keyed table (a record replaces a stored row
-only when its record_no is higher) and publishes the merge as a new snapshot
-version ``v=<batch_id>``.  A batch never writes over the version it reads, so
-a replayed batch rebuilds exactly its own version.
+The keyed table is kept log-structured, so a micro-batch costs work in
+proportion to the batch, not to the table:
+
+* every batch quarantines its invalid records and writes its valid records,
+  reduced to one per key, as a delta ``deltas/batch_id=<n>``;
+* every ``compact_every`` batches the newest base snapshot and the deltas after
+  it are merged into a new base ``base/batch_id=<n>``.  A compaction reads only
+  versions older than the one it writes, so it never writes over what it reads;
+* the current table is the newest base plus the later deltas, resolved per key
+  by the highest record_no, so a record only replaces a stored row when it is
+  newer, and replays or out-of-order batches do not change the outcome.
+
+Each batch's output is tagged with its batch id and replaced on replay, and the
+feed position is committed by the checkpoint after the batch is written.
 """
 
 from __future__ import annotations
@@ -13,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from climetric.operators.policies import POLICY_COLUMNS, POLICY_KEY, parse_policy_records
 from climetric.operators.keys import latest_by_key
+from climetric.operators.policies import POLICY_COLUMNS, POLICY_KEY, parse_policy_records
+from climetric.operators.rows import rows_where
 from climetric.streaming.sinks import write_batch_partitions
 
 RECORD_SCHEMA = StructType(
@@ -23,6 +33,9 @@ RECORD_SCHEMA = StructType(
                                               "policy_type", "sector", "bm25_score_first", "short_name")]
 )
 
+POLICY_TABLE_SCHEMA = ("record_no bigint, ipcc_region string, year int, index int, bm25_score_first double,"
+                       " policy_raw string, policy_type string, sector string, pays string")
+
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -33,39 +46,48 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def latest_snapshot(spark: SparkSession, snapshots: str, before: int | None = None) -> DataFrame | None:
-    """The newest published snapshot version (below ``before`` if given), or None.
-
-    Versions are ``batch_id`` partitions; a partition appears only once its
-    write has committed, so a half-written version is never read.
-    """
-    versions = _read_if_present(spark, snapshots)
-    if versions is None:
-        return None
+def _newest_base(spark: SparkSession, table_path: str, before: int | None) -> tuple[DataFrame | None, int]:
+    """Rows and batch id of the newest committed base snapshot (below ``before``); (None, -1) if none."""
+    bases = _read_if_present(spark, f"{table_path}/base")
+    if bases is None:
+        return None, -1
     if before is not None:
-        versions = versions.filter(F.col("batch_id") < before)
-    newest = versions.select(F.max("batch_id")).first()[0]
+        bases = bases.filter(F.col("batch_id") < before)
+    newest = bases.select(F.max("batch_id")).first()[0]
     if newest is None:
-        return None
-    return versions.filter(F.col("batch_id") == newest).drop("batch_id")
+        return None, -1
+    return bases.filter(F.col("batch_id") == newest).drop("batch_id"), newest
+
+
+def resolve_policies(spark: SparkSession, table_path: str, upto: int | None = None,
+                     base_before: int | None = None) -> DataFrame:
+    """Keyed rows (with record_no): newest base plus the later deltas, up to batch ``upto``."""
+    base, base_id = _newest_base(spark, table_path, base_before)
+    deltas = _read_if_present(spark, f"{table_path}/deltas")
+    parts = [] if base is None else [base.select("record_no", *POLICY_COLUMNS)]
+    if deltas is not None:
+        later = deltas.filter(F.col("batch_id") > base_id)
+        if upto is not None:
+            later = later.filter(F.col("batch_id") <= upto)
+        parts.append(later.select("record_no", *POLICY_COLUMNS))
+    if not parts:
+        return spark.createDataFrame([], POLICY_TABLE_SCHEMA)
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_by_key(merged, POLICY_KEY, "record_no").select("record_no", *POLICY_COLUMNS)
 
 
 def stream_policy_upserts(spark: SparkSession, landing_dir: str, table_path: str,
-                          checkpoint: str) -> StreamingQuery:
-    snapshots = f"{table_path}/snapshots"
-    quarantine = f"{table_path}/rejects"
-
+                          checkpoint: str, compact_every: int = 8) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_policy_records(batch).persist()
-        write_batch_partitions(parsed.filter(F.col("reason").isNotNull()).select("record_no", "reason"),
-                               quarantine, batch_id)
-        incoming = parsed.filter(F.col("reason").isNull()).select("record_no", *POLICY_COLUMNS)
-        previous = latest_snapshot(spark, snapshots, before=batch_id)
-        merged = incoming if previous is None else previous.select(
-            "record_no", *POLICY_COLUMNS).unionByName(incoming)
-        current = latest_by_key(merged, POLICY_KEY, "record_no")
-        write_batch_partitions(current, snapshots, batch_id)
-        parsed.unpersist()
+        parsed = parse_policy_records(batch)
+        write_batch_partitions(rows_where(parsed, F.col("reason").isNotNull(), ["record_no", "reason"]),
+                               f"{table_path}/rejects", batch_id)
+        valid = rows_where(parsed, F.col("reason").isNull(), ["record_no", *POLICY_COLUMNS])
+        delta = latest_by_key(valid, POLICY_KEY, "record_no").select("record_no", *POLICY_COLUMNS)
+        write_batch_partitions(delta, f"{table_path}/deltas", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compacted = resolve_policies(spark, table_path, upto=batch_id, base_before=batch_id)
+            write_batch_partitions(compacted, f"{table_path}/base", batch_id)
 
     return (spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
             .writeStream.foreachBatch(apply)
@@ -75,8 +97,5 @@ def stream_policy_upserts(spark: SparkSession, landing_dir: str, table_path: str
 
 
 def read_policy_table(spark: SparkSession, table_path: str) -> DataFrame:
-    snap = latest_snapshot(spark, f"{table_path}/snapshots")
-    if snap is None:
-        return spark.createDataFrame([], "ipcc_region string, year int, index int, bm25_score_first double,"
-                                         " policy_raw string, policy_type string, sector string, pays string")
-    return snap.select(*POLICY_COLUMNS)
+    """The current keyed policy table."""
+    return resolve_policies(spark, table_path).select(*POLICY_COLUMNS)

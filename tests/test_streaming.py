@@ -131,3 +131,23 @@ def test_temperature_stream_with_late_file(spark, scratch_dir):
     got = sorted(tuple(r) for r in temperature_stream.read_yearly_means(spark, f"{scratch_dir}/t").collect())
     expected = sorted(tuple(r) for r in yearly_temperature(spark.createDataFrame(first + late, schema)).collect())
     assert got == expected == [("Europe", "Alba", 2000, 55.0), ("Europe", "Alba", 2001, 40.0)]
+
+
+def test_policy_stream_compaction(spark, scratch_dir):
+    schema = ("record_no bigint, policy_index string, policy_raw string, policy_year string,"
+              " ipcc_region string, policy_type string, sector string, bm25_score_first string,"
+              " short_name string")
+    # Records made up for the test: five pages re-issuing two keys, compacted every two batches.
+    pages = [[(10 * p + i, str(i % 2), f"v{p}-{i}", "2001", "Europe", "Tax", "E", "1", "Alba") for i in range(3)]
+             for p in range(5)]
+    landing = f"{scratch_dir}/landing"
+    base = time.time() - 1000
+    for p, page in enumerate(pages):
+        land(spark, page, schema, landing, f"p{p}", base + p)
+    policy_stream.stream_policy_upserts(spark, landing, f"{scratch_dir}/t", f"{scratch_dir}/ckpt",
+                                        compact_every=2).awaitTermination()
+    assert os.path.isdir(f"{scratch_dir}/t/base/batch_id=3")
+    got = sorted(tuple(r) for r in policy_stream.read_policy_table(spark, f"{scratch_dir}/t").collect())
+    every = [row for page in pages for row in page]
+    expected = sorted(tuple(r) for r in current_policies(spark.createDataFrame(every, schema)).collect())
+    assert got == expected
