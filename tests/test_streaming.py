@@ -73,13 +73,15 @@ def test_follow_restart_and_replay(spark, scratch_dir):
     assert got == expected == [1, 2, 6]
 
 
-def test_current_state_stream_equals_batch(spark, scratch_dir, snapshot):
+@pytest.mark.parametrize("compact_every", [8, 2])
+def test_current_state_stream_equals_batch(spark, scratch_dir, snapshot, compact_every):
     landing = f"{scratch_dir}/landing"
     base = time.time() - 1000
     for i, page in enumerate(change_pages()):
         land(spark, page, CHANGE_SCHEMA, landing, f"p{i}", base + i)
     energy_feed.stream_current_energy_state(spark, snapshot, landing, f"{scratch_dir}/state",
-                                            f"{scratch_dir}/ckpt").awaitTermination()
+                                            f"{scratch_dir}/ckpt", compact_every=compact_every).awaitTermination()
+    assert os.path.isdir(f"{scratch_dir}/state/base/batch_id=1") == (compact_every == 2)
     got = sorted(tuple(r) for r in energy_feed.read_current_energy_state(spark, f"{scratch_dir}/state").collect())
     every = spark.createDataFrame([r for p in change_pages() for r in p], CHANGE_SCHEMA)
     expected = sorted(tuple(r) for r in energy_ops.current_documents(snapshot, every).collect())
