@@ -38,3 +38,11 @@ def test_incremental_policy_csv_upserts(spark, scratch_dir):
     table = pipelines.ingest_policy_csv(spark, second, wh)
     rows = {(r.ipcc_region, r.year, r["index"]): r.policy_raw for r in table.collect()}
     assert rows == {("Europe", 2001, 1): "amended", ("Africa", 2002, 2): "kept"}
+
+
+def test_read_report_exports_a_view(spark, data_dir, scratch_dir):
+    from climetric.sources.warehouse import read_report
+    jobs.harmonized_temperature(spark, f"{data_dir}/sf0.001")
+    wh = Warehouse(spark, "reports", f"{scratch_dir}/wh")
+    exported = read_report(spark, "temperature_h_ext_harm", export_to=wh)
+    assert exported.count() == read_report(spark, "temperature_h_ext_harm").count() > 0
