@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climetric.llm.license_scan import scan_licences
 from climetric.llm.packing import pack_documents
+from climetric.llm.quality_outliers import quality_verdicts
 from climetric.llm.simhash_neardup import simhash_groups
 from climetric.llm.token_counts import token_counts
 from climetric.sources.landing import read_landing_table
@@ -23,3 +25,13 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_groups(read_landing_table(spark, source_dir, "documents"))
+
+
+def document_quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return quality_verdicts(read_landing_table(spark, source_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licences(read_landing_table(spark, source_dir, "documents"))

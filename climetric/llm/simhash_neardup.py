@@ -144,9 +144,10 @@ def similar_fingerprints(prints: DataFrame, max_bits: int, crowd: int = 64) -> D
     groups = group_bits(_bit_agreement(prints), partitions)
     masks = [(k, _signed(sum(1 << b for b in bits))) for k, bits in enumerate(groups)]
     repeated = _values(prints, masks).groupBy("part", "value").count()
-    squares = {r["part"]: r["pairs"] for r in repeated.groupBy("part")
-               .agg(F.sum(F.col("count").cast("double") * F.col("count")).alias("pairs")).collect()}
-    costs = [[0.0] + [squares.get(k, 0.0) * len(_flips(bits, e)) for e in range(max_bits + 1)]
+    # A crowded value costs each of its fingerprints no more than its halfway points.
+    met = F.sum(F.col("count").cast("double") * F.least("count", F.lit(crowd + 1)))
+    expected = {r["part"]: r["met"] for r in repeated.groupBy("part").agg(met.alias("met")).collect()}
+    costs = [[0.0] + [expected.get(k, 0.0) * len(_flips(bits, e)) for e in range(max_bits + 1)]
              for k, bits in enumerate(groups)]
     thresholds = allot_thresholds(costs, max_bits + 1)
 
