@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climetric.llm.license_scan import scan_licences
+from climetric.llm.line_dedup import remove_repeated_lines
+from climetric.llm.mixing import mixing_rates
 from climetric.llm.packing import pack_documents
 from climetric.llm.quality_outliers import quality_verdicts
 from climetric.llm.simhash_neardup import simhash_groups
@@ -35,3 +37,15 @@ def document_quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return scan_licences(read_landing_table(spark, source_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without lines that occur before in the corpus, exactly or nearly."""
+    return remove_repeated_lines(read_landing_table(spark, source_dir, "documents"))
+
+
+def document_mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rates that leave 90 % plain, 8 % poor and 2 % toxic text by expected tokens."""
+    return mixing_rates(read_landing_table(spark, source_dir, "documents"),
+                        read_landing_table(spark, source_dir, "labels"),
+                        {"plain": 0.90, "poor": 0.08, "toxic": 0.02})
