@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climetric.llm.embedding_neardup import embedding_groups
 from climetric.llm.license_scan import scan_licences
 from climetric.llm.line_dedup import remove_repeated_lines
+from climetric.llm.lm_scoring import backoff_scores
 from climetric.llm.mixing import mixing_rates
 from climetric.llm.packing import pack_documents
 from climetric.llm.quality_outliers import quality_verdicts
@@ -49,3 +51,13 @@ def document_mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixing_rates(read_landing_table(spark, source_dir, "documents"),
                         read_landing_table(spark, source_dir, "labels"),
                         {"plain": 0.90, "poor": 0.08, "toxic": 0.02})
+
+
+def embedding_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embedding_groups(read_landing_table(spark, source_dir, "embeddings"))
+
+
+def document_wording_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stupid-backoff score of every document against the whole corpus."""
+    return backoff_scores(read_landing_table(spark, source_dir, "documents"))
