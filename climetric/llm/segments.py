@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 from typing import Any
 
-MOST_REMEMBERED = 400_000
+MOST_REMEMBERED = 800_000
 LONGEST_REMEMBERED = 64
 
 
@@ -40,10 +40,11 @@ class SegmentMemory(dict):
 
     def learn(self, segments: Iterable[str]) -> dict[str, Any]:
         """Remember ``segments``; returns those too long to be kept beyond this call."""
-        new = [s for s in set(segments) if s not in self]
+        wanted = set(segments)
+        new = [s for s in wanted if s not in self]
         if len(self) + len(new) > MOST_REMEMBERED:
             self.clear()
-            new = list(set(segments))
+            new = list(wanted)
         found = dict(zip(new, self.encode(new), strict=True))
         long = {s: v for s, v in found.items() if len(s) > LONGEST_REMEMBERED}
         self.update((s, v) for s, v in found.items() if s not in long)
