@@ -27,6 +27,8 @@ from climetric.llm.segments import SegmentMemory, load_tokenizer, tokenizer_fold
 from climetric.operators.materialize import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+WORD_END = "</w>"
+WORDS_TOGETHER = 100
 ROWS_OF_PARTITION = 33  # monotonically_increasing_id() counts rows in its lower 33 bits
 
 
@@ -34,18 +36,38 @@ ROWS_OF_PARTITION = 33  # monotonically_increasing_id() counts rows in its lower
 def _segment_ids(path: str) -> SegmentMemory:
     """Segments to their ids as little-endian unsigned 32-bit numbers."""
     tokenizer = load_tokenizer(path)
+    size = tokenizer.get_vocab_size()
+    ends_word = np.array([(tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(size)])
 
-    def encode(segments: list[str]) -> list[bytes]:
+    def singly(segments: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
 
+    def encode(segments: list[str]) -> list[bytes]:
+        """Plain words are encoded together and told apart by the tokens that end a word."""
+        words = [s for s in segments if s.isalpha()]
+        groups = [words[i:i + WORDS_TOGETHER] for i in range(0, len(words), WORDS_TOGETHER)]
+        found: dict[str, bytes] = {}
+        for group, encoded in zip(groups, tokenizer.encode_batch_fast(
+                [" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, dtype="<u4")
+            ends = (np.flatnonzero(ends_word[ids]) + 1).tolist()
+            if len(ends) == len(group):
+                own = ids.tobytes()
+                found.update((w, own[4 * a:4 * b]) for w, a, b in zip(group, [0, *ends], ends, strict=False))
+        rest = [s for s in segments if s not in found]
+        found.update(zip(rest, singly(rest), strict=True))
+        return [found[s] for s in segments]
+
     return SegmentMemory(encode)
 
 
 def text_ids(texts: list[str], path: str, end_id: int = 0) -> list[bytes]:
-    """The ids of each text followed by ``end_id``, for a vocabulary that drops white space."""
+    """The ids of each text followed by ``end_id``, for a vocabulary without capitals or white space."""
     memory, end = _segment_ids(path), np.array([end_id], dtype="<u4").tobytes()
-    split = [text.replace("\n", " ").split(" ") for text in texts]
+    # Lower-casing A-Z makes more segments alike, but could turn capitals into a special token.
+    plain = (text if "<|" in text else text.encode("utf-8").lower().decode("utf-8") for text in texts)
+    split = [text.replace("\n", " ").split(" ") for text in plain]
     long = memory.learn(s for segments in split for s in segments)
     return [b"".join([memory[s] if s in memory else long[s] for s in segments]) + end for segments in split]
 

@@ -12,7 +12,7 @@ from climetric.llm.packing import pack_documents, sweep
 from climetric.llm.token_counts import compose, prefix_scan, token_counts
 
 ODD = [None, "", " ", "  ", "a", " a", "a ", "a  b", "a \n b", "\n\n a", "it's 's 'S", "x\t\ty ", "a  b", "a  b",
-       "<|endoftext|>", "a <|endoftext|> b", "a  <|endoftext|>  b<|endoftext|>", "<|startoftext|> q", "1234 5 ½ ²",
+       "<|endoftext|>", "a <|endoftext|> b", "a  <|endoftext|>  b<|endoftext|>", "<|startoftext|> q", "A <|ENDOFTEXT|>", "1234 5 ½ ²",
        "é ́x \U0001f600\U0001f600 ÀÉ İstanbul ΑΣ ΑΣ.", "\x1c a\x1cb \x85 c\x00d", "ab" * 3000,
        "word " * 5000, "\r\n \r\n", "!!! ?! ... --- ", "日本語 テキスト 한국어"]
 
