@@ -31,7 +31,7 @@ def with_previous_year(df: DataFrame, keys: Sequence[str], measures: Sequence[st
         F.lag(year).over(w).alias("_prev_year"),
         *[F.lag(m).over(w).alias(f"{prefix}{m}") for m in measures],
     )
-    return paired.filter(F.col("_prev_year") == F.col(year) - 1).drop("_prev_year")
+    return paired.filter(F.col("_prev_year") == F.col(year).cast("bigint") - 1).drop("_prev_year")
 
 
 def with_previous_value(df: DataFrame, keys: Sequence[str], measure: str, year: str = "year",
@@ -41,7 +41,7 @@ def with_previous_value(df: DataFrame, keys: Sequence[str], measure: str, year:
     The input must be unique per (keys, year) with non-NULL keys and year.
     """
     w = Window.partitionBy(*keys).orderBy(year)
-    follows = F.lag(year).over(w) == F.col(year) - 1
+    follows = F.lag(year).over(w) == F.col(year).cast("bigint") - 1
     return df.withColumn(f"{prefix}{measure}", F.when(follows, F.lag(measure).over(w)))
 
 
@@ -61,7 +61,7 @@ def band_weighted_mean(left: DataFrame, right: DataFrame, key: str, lo: int, hi:
     Returns ``group`` columns plus ``avg_delay_years`` for groups with a pair.
     """
     exploded = left.select("*", F.explode(offsets(lo, hi)).alias("_gap")).withColumn(
-        "_target_year", F.col("year") + F.col("_gap"))
+        "_target_year", F.col("year").cast("bigint") + F.col("_gap"))
     r = right.withColumnRenamed("year", "_target_year").withColumnRenamed(right_weight, "_rw")
     l = exploded.withColumnRenamed(left_weight, "_lw")
     joined = l.join(r, [key, "_target_year"])

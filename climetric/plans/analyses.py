@@ -133,7 +133,7 @@ def warming_vs_disasters_full(temperature: DataFrame, star: DisasterStar) -> Dat
     """
     t1 = temperature.groupBy("region", "year", F.col("avgtemperature").alias("a1")).agg(
         F.count("*").alias("m1"))
-    t2 = temperature.groupBy("region", (F.col("year") + 1).alias("year"),
+    t2 = temperature.groupBy("region", (F.col("year").cast("bigint") + 1).alias("year"),
                              F.col("avgtemperature").alias("a2")).agg(F.count("*").alias("m2"))
     pairs = t1.join(t2, ["region", "year"], "left").select(
         "region", "year", "a1", "a2",
@@ -212,7 +212,7 @@ def energy_around_disasters(star: DisasterStar, energy: DataFrame,
     def side(prefix: str, shift: int) -> DataFrame:
         return ext.select(
             F.col("country").alias("country_name"),
-            (F.col("year") + shift).alias("year"),
+            (F.col("year").cast("bigint") + shift).alias("year"),
             F.col("year").alias(f"{prefix}_year"),
             *[F.col(c).alias(f"{prefix}_{c}") for c in ENERGY_EXTREMES])
 

@@ -11,11 +11,16 @@ from climetric.operators.temperature import aggregate_kept
 GROUP = ["region", "country", "year"]
 
 
-def approx_distinct_cities_by_country_year(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct (state, city) with kept readings per (region, country, year)."""
+def approx_distinct_cities_by_country_year(lines: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Sketched number of distinct (state, city) with kept readings per (region, country, year).
+
+    The sketch lists the values themselves while they are few, so small groups
+    are exact and take little memory.
+    """
     city = F.concat_ws("\u0001", F.coalesce("state", F.lit("")), F.coalesce("city", F.lit("")))
     sketch = aggregate_kept(
-        lines, GROUP, approx_cities=lambda kept: F.approx_count_distinct(F.when(kept.isNotNull(), city), rsd))
+        lines, GROUP, approx_cities=lambda kept: F.hll_sketch_estimate(
+            F.hll_sketch_agg(F.when(kept.isNotNull(), city), log2_buckets)))
     return sketch.select(*GROUP, "approx_cities")
 
 

@@ -15,6 +15,7 @@ from climetric.operators import energy as energy_ops
 from climetric.operators.disasters import DisasterStar, disaster_details
 from climetric.plans import analyses
 from climetric.operators.energy import ENERGY_COLUMNS
+from climetric.operators.materialize import materialize
 from climetric.operators.policies import (
     POLICY_COLUMNS, policy_record_rejects, upsert_policies, valid_policy_records,
 )
@@ -142,7 +143,8 @@ def refresh_warehouse(inputs, wh: Warehouse) -> DataFrame:
     star = DisasterStar(events=copy["disaster"], countries=copy["country"],
                         regions=copy["disaster_region"], subgroups=copy["disastersubgroup"],
                         types=copy["disastertype"], subtypes=copy["disastersubtype"])
-    register_views(sizes["temperature"], sizes["policies"], sizes["energy"], star)
+    # The stored energy table keeps every revision; the views count each document once.
+    register_views(sizes["temperature"], sizes["policies"], materialize(inputs.energy()), star)
     counted = None
     for name, table in sizes.items():
         c = table.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

@@ -50,8 +50,11 @@ def read_policy_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("nullValue", "\u0000").option("emptyValue", "")
            .csv(path))
     present = set(raw.columns)
+    # Spark reads large files first; a file is never split here, so row numbers rise within it.
+    files = F.array(*map(F.lit, sorted(raw.inputFiles())))
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     return raw.select(
-        F.monotonically_increasing_id().alias("record_no"),
+        (F.array_position(files, F.input_file_name()) * F.lit(1 << 33) + position).alias("record_no"),
         *[(F.col(f"`{header}`") if header in present else F.lit(None).cast("string")).alias(name)
           for header, name in POLICY_CSV_COLUMNS.items()],
     )
