@@ -1,53 +1,81 @@
 """How usual each document's wording is, by stupid-backoff scores from the corpus itself.
 
-Counts of words and word pairs over all documents are joined to the pairs of
-each document by their hash.  A pair that another document has too scores its
-relative frequency after the first word; any other backs off to the second
-word's share of all words, times a constant.  The logarithms of both forms are
-sums of terms that need one count each, so a document's pairs ask for at most
-one word count apiece, and what they ask for is summed before it is joined.
+A word pair that another document has too scores its relative frequency after
+the first word; any other backs off to the second word's share of all words,
+times a constant.  The sum over a document is taken in two parts: every word
+as if its pair were new, and for each pair that is not, what it gains on that.
+Words and pairs go through the shuffle as hashes, each document's own counted
+beforehand, and only pairs of several documents are ever joined to word counts.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from math import log
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climetric.llm.word_hashes import WordHashes
 from climetric.operators.materialize import materialize
 
 BACKOFF = 0.4
-START = ""  # stands before the first word of a text
+START = 0  # stands before the first word of a text
+SPACES = re.compile(r"[ \t-\r]+")
+MIX = np.int64(0x1E3779B97F4A7C15)  # any odd number: makes the hash of a pair depend on its order
+
+
+def _counted_grams(docs: DataFrame, order: int) -> DataFrame:
+    """Each document's distinct words (``order`` 1) or word pairs (2), and how often it has them.
+
+    The start of a text counts as a word.
+    """
+    names = ["gram", "u", "w", "n"]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            known = WordHashes()
+            for at in range(0, len(batch), 200):
+                part = batch.iloc[at:at + 200]
+                found = []
+                for text in part["text"]:
+                    words = [w for w in SPACES.split((text or "").lower()) if w]
+                    hashed = np.fromiter(map(known.__getitem__, words), "<u8", len(words)).view("<i8")
+                    row = np.append(START, hashed) if words else hashed
+                    first, second = (row[:-1], row[1:]) if order == 2 else (np.zeros_like(row), row)
+                    gram, where, n = np.unique(first * MIX + second, return_index=True, return_counts=True)
+                    found.append((gram, first[where], second[where], n))
+                counted = pd.DataFrame({k: np.concatenate(v) for k, v in zip(names, zip(*found), strict=True)})
+                yield counted.assign(doc_id=np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found]))
+
+    return docs.select("doc_id", "text").mapInPandas(count, "doc_id long, gram long, u long, w long, n long")
 
 
 def backoff_scores(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     """``doc_id``, ``n_words`` and ``score``, the mean natural logarithm per word.
 
     Words are lower-cased runs without ASCII white space.  A text without words
-    has no score.
+    has no score.  ``doc_id`` is unique.
     """
-    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[ \t-\r]+"), lambda w: w != "")
-    read = docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-    pairs = F.arrays_zip(F.concat(F.array(F.xxhash64(F.lit(START))), F.slice("words", 1, F.greatest(
-        F.size("words") - 1, F.lit(0)))).alias("u"), F.col("words").alias("w"))
-    in_doc = (read.filter(F.size("words") > 0).select("doc_id", F.explode(pairs).alias("pair"))
-              .select("doc_id", "pair.u", "pair.w").groupBy("doc_id", "u", "w").agg(F.count("*").alias("n")))
-
-    before = read.select(F.explode(F.concat("words", F.when(
-        F.size("words") > 0, F.array(F.xxhash64(F.lit(START)))).otherwise(F.array()))).alias("word"))
-    word_counts = materialize(before.groupBy("word").agg(F.count("*").alias("total")))
-    sizes = materialize(read.select("doc_id", F.size("words").cast("long").alias("n_words")))
-    corpus = max(sizes.agg(F.sum("n_words")).first()[0] or 0, 1)
-
-    pair_counts = in_doc.groupBy("u", "w").agg(F.sum("n").alias("total"), F.count("*").alias("documents")).filter(
-        F.col("documents") > 1).drop("documents")
-    scored = in_doc.join(pair_counts, ["u", "w"], "left")
-    seen = F.col("total").isNotNull()
-    asked = scored.groupBy("doc_id", F.when(seen, F.col("u")).otherwise(F.col("w")).alias("word")).agg(
-        F.sum(F.when(seen, F.col("n") * F.log("total")).otherwise(F.col("n") * (log(backoff) - log(corpus)))).alias("own"),
-        F.sum(F.when(seen, -F.col("n")).otherwise(F.col("n"))).alias("times"))
-    totals = (asked.join(word_counts, "word")
-              .groupBy("doc_id").agg(F.sum(F.col("own") + F.col("times") * F.log("total")).alias("sum")))
-    return sizes.join(totals, "doc_id", "left").select(
-        "doc_id", "n_words", (F.col("sum") / F.col("n_words")).alias("score"))
+    words, pairs = _counted_grams(docs, 1), _counted_grams(docs, 2)
+    word_counts = materialize(words.groupBy("gram").agg(F.sum("n").alias("total")))
+    corpus = word_counts.filter(F.col("gram") != START).agg(F.sum("total")).first()[0] or 1
+    new_pair = log(backoff) - log(corpus)
+
+    known = (pairs.groupBy("gram").agg(F.sum("n").alias("total"), F.count("*").alias("documents"),
+                                       F.min("u").alias("u"), F.min("w").alias("w"))
+             .filter(F.col("documents") > 1))
+    gains = materialize(
+        known.join(word_counts.toDF("u", "total_u"), "u").join(word_counts.toDF("w", "total_w"), "w")
+        .select("gram", (F.log("total") - F.log("total_u") - F.log("total_w") - new_pair).alias("gain")))
+
+    terms = (words.filter(F.col("gram") != START).select("doc_id", "gram", "n").join(word_counts, "gram")
+             .select("doc_id", "n", (F.col("n") * (F.log("total") + new_pair)).alias("term"))
+             .unionByName(pairs.select("doc_id", "gram", "n").join(gains, "gram")
+                          .select("doc_id", F.lit(0).cast("long").alias("n"), (F.col("n") * F.col("gain")).alias("term"))))
+    totals = terms.groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum("term").alias("sum"))
+    return docs.select("doc_id").join(totals, "doc_id", "left").select(
+        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("sum") / F.col("n_words")).alias("score"))
