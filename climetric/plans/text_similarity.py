@@ -1,8 +1,9 @@
 """Near-duplicate policy texts: exact Jaccard similarity join with prefix filtering.
 
 Texts are compared as sets of word 3-shingles.  Verbatim copies are first
-collapsed to one text (with its number of records), so a text repeated many
-times never produces a quadratic number of pairs.  Candidate pairs then come
+collapsed to one text (with its number of records), and each is paired with the
+first record of that text only, so a text repeated many times never produces a
+quadratic number of pairs.  Candidate pairs of different texts then come
 from the classic prefix-filtering join: with all shingles ordered globally by
 rarity, two sets with Jaccard similarity >= t must share a shingle among the
 first ``n - ceil(t * n) + 1`` of each, and their sizes must lie within a
@@ -22,32 +23,38 @@ SHINGLE_WORDS = 3
 
 
 def text_shingles(records: DataFrame, text_col: str = "policy_raw", id_col: str = "record_no") -> DataFrame:
-    """Distinct texts with their shingle sets: first_record, copies, shingles (hashed, sorted), n.
+    """Distinct texts with their shingle sets: first_record, copies, reissued_text, shingles (hashed, sorted), n.
 
+    ``reissued_text`` is the text itself where several records carry it, else NULL.
+    A text of fewer than three words is one shingle; blank texts are left out.
     Word 3-shingles come from Spark ML's ``NGram`` transformer; each shingle is
     hashed to 64 bits so the sets stay compact in joins.
     """
     texts = (
-        records.filter(F.col(text_col).isNotNull())
+        records.filter(F.col(text_col).rlike(r"\S"))
         .groupBy(F.col(text_col).alias("text"))
         .agg(F.min(id_col).alias("first_record"), F.count("*").alias("copies"))
         .withColumn("words", F.split(F.lower(F.trim(F.col("text"))), r"\s+"))
     )
     grams = NGram(n=SHINGLE_WORDS, inputCol="words", outputCol="grams").transform(texts)
-    hashed = F.array_sort(F.array_distinct(F.transform("grams", lambda g: F.xxhash64(g))))
+    whole = F.array(F.array_join("words", " "))
+    hashed = F.array_sort(F.array_distinct(F.transform(
+        F.when(F.size("grams") > 0, F.col("grams")).otherwise(whole), lambda g: F.xxhash64(g))))
     return (
-        grams.select("first_record", "copies", hashed.alias("shingles"))
-        .filter(F.size("shingles") > 0)
+        grams.select("first_record", "copies", F.when(F.col("copies") > 1, F.col("text")).alias("reissued_text"),
+                     hashed.alias("shingles"))
         .withColumn("n", F.size("shingles"))
     )
 
 
 def near_duplicate_pairs(records: DataFrame, threshold: float = 0.8,
                          text_col: str = "policy_raw", id_col: str = "record_no") -> DataFrame:
-    """Pairs of distinct texts with shingle Jaccard similarity >= ``threshold``.
+    """Pairs of records whose texts have a shingle Jaccard similarity >= ``threshold``.
 
-    Output: record_a, record_b (lowest record_no of each text, record_a < record_b),
-    copies_a, copies_b (records carrying each text), shared_shingles, jaccard.
+    Different texts are paired once, by the lowest record_no of each; every
+    record that re-issues a text is paired with the first one that has it.
+    Output: record_a, record_b (record_a < record_b), copies_a, copies_b
+    (records carrying each text), shared_shingles, jaccard.
     """
     texts = materialize(text_shingles(records, text_col, id_col))
     exploded = texts.select("first_record", "n", F.explode("shingles").alias("shingle"))
@@ -75,7 +82,16 @@ def near_duplicate_pairs(records: DataFrame, threshold: float = 0.8,
                          F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - shared
-    return (
+    first = texts.filter(F.col("copies") > 1).select("first_record", "copies", "reissued_text", "n")
+    reissues = (
+        records.select(F.col(id_col).alias("record_b"), F.col(text_col).alias("reissued_text"))
+        .join(first, "reissued_text")
+        .filter(F.col("record_b") > F.col("first_record"))
+        .select(F.col("first_record").alias("record_a"), "record_b", F.col("copies").alias("copies_a"),
+                F.col("copies").alias("copies_b"), F.col("n").alias("shared_shingles"), F.lit(1.0).alias("jaccard"))
+        .distinct()
+    )
+    return reissues.unionByName(
         candidates.join(left, "record_a").join(right, "record_b")
         .select("record_a", "record_b", "copies_a", "copies_b", shared.alias("shared_shingles"),
                 (shared / union).alias("jaccard"))

@@ -10,19 +10,19 @@ from climetric.plans.text_similarity import near_duplicate_pairs
 
 
 def shingles(text):
-    words = re.split(r"\s+", text.strip().lower())
-    return {" ".join(words[i:i + 3]) for i in range(len(words) - 2)}
+    words = re.split(r"\s+", text.strip(" ").lower())
+    return {" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))}
 
 
 def brute_force(rows, threshold):
     first, copies = {}, {}
     for record_no, text in rows:
-        if text is None:
+        if not text or not text.strip():
             continue
         first[text] = min(first.get(text, record_no), record_no)
         copies[text] = copies.get(text, 0) + 1
-    sets = {t: shingles(t) for t in first if shingles(t)}
-    out = set()
+    sets = {t: shingles(t) for t in first}
+    out = {(first[t], r, 1.0) for r, t in rows if t in first and r != first[t]}
     for a, b in itertools.combinations(sets, 2):
         sa, sb = sets[a], sets[b]
         if min(len(sa), len(sb)) < threshold * max(len(sa), len(sb)):
@@ -39,14 +39,14 @@ def test_small_cases(spark):
     base = "carbon tax on coal power plants with annual review and public reporting"
     rows = [(1, base), (2, base), (3, base.replace("annual", "biennial")), (4, "short text"),
             (5, None), (6, ""), (7, "unrelated words about forests and rivers and lakes today"),
-            (8, base + " and extra clause")]
+            (8, base + " and extra clause"), (9, "Short  text"), (10, ""), (11, " \n"), (12, base)]
     df = spark.createDataFrame(rows, "record_no bigint, policy_raw string")
     for threshold in (0.5, 0.8):
         got = {(r.record_a, r.record_b, round(r.jaccard, 12))
                for r in near_duplicate_pairs(df, threshold).collect()}
         assert got == brute_force(rows, threshold)
     copies = {r.record_a: r.copies_a for r in near_duplicate_pairs(df, 0.5).collect()}
-    assert copies.get(1) == 2
+    assert copies.get(1) == 3
 
 
 @pytest.mark.parametrize("threshold", [0.8])
