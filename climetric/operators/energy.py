@@ -41,8 +41,16 @@ REJECT_REASONS = ("not_json", "design", "deleted", "bad_group")
 
 
 def with_document(df: DataFrame, body_col: str = "body") -> DataFrame:
-    """Parse the JSON body once into a VARIANT column ``doc`` (NULL when not JSON)."""
-    return df.withColumn("doc", F.try_parse_json(F.col(body_col)))
+    """Parse the JSON body once into a VARIANT column ``doc`` (NULL when not JSON).
+
+    The parser stops after the first value it finds.  An end mark behind the body
+    shows whether that value was all of it.
+    """
+    closed = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit(',"end"]')))
+    whole = F.try_variant_get("closed_body", "$[1]", "string") == "end"
+    return (df.withColumn("closed_body", closed)
+            .withColumn("doc", F.when(whole, F.try_variant_get("closed_body", "$[0]", "variant")))
+            .drop("closed_body"))
 
 
 def reject_reason(doc_id: Column, doc: Column) -> Column:

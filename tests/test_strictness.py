@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from climetric.functions.text import parse_decimal, strict_int
+from climetric.operators.energy import with_document
 from climetric.operators.temporal import with_previous_year
 from climetric.sources.files import read_policy_csv
 from climetric.streaming.energy_feed import CHANGE_SCHEMA, follow_energy_changes, read_change_table
@@ -22,6 +23,15 @@ def test_largest_year_has_a_previous_year(spark):
     assert [tuple(r) for r in with_previous_year(years, ["k"], ["m"]).collect()] == [("a", top, 2, 1)]
 
 
+def test_only_a_whole_body_counts_as_a_document(spark):
+    # Bodies damaged on purpose for the test.
+    bodies = ['{"year": 1}', '{"year": 2}\r', '{"year": 3} garbage', '{"year": 4}, {"year": 5}', '{"year": 6}] x', "{", "", None]
+    docs = with_document(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    assert docs.columns == ["body", "doc"]
+    years = docs.select(F.try_variant_get("doc", "$.year", "int")).collect()
+    assert [r[0] for r in years] == [1, 2, None, None, None, None, None, None]
+
+
 def test_policy_records_are_numbered_in_file_order(spark, tmp_path):
     header = "Index;Policy_raw;Year;IPCC_Region;Policy_Type;Sector;bm25_score_first;Short_name\n"
     (tmp_path / "a 1.csv").write_text(header + "1;old;2001;Europe;x;;;A\n")
