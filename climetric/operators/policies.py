@@ -63,9 +63,11 @@ def upsert_policies(valid: DataFrame) -> DataFrame:
     return latest_by_key(valid, POLICY_KEY, "record_no").select(*POLICY_COLUMNS)
 
 
-def current_policies(records: DataFrame) -> DataFrame:
-    """Raw records to the keyed policy table."""
-    return upsert_policies(valid_policy_records(records))
+def current_policies(records: DataFrame, with_text: bool = True) -> DataFrame:
+    """Raw records to the keyed policy table; without the text, which is most of its size, if nobody reads it."""
+    columns = [c for c in POLICY_COLUMNS if with_text or c != "policy_raw"]
+    valid = rows_where(parse_policy_records(records), F.col("reason").isNull(), ["record_no", *columns])
+    return latest_by_key(valid, POLICY_KEY, "record_no").select(*columns)
 
 
 def policy_key_conflicts(records: DataFrame) -> DataFrame:

@@ -53,9 +53,9 @@ class WarehouseInputs:
                 yearly_temperature(self.temperature_lines(), min_value=min_value))
         return self._yearly[min_value]
 
-    def policies(self) -> DataFrame:
-        """Keyed policy table (last valid record per key)."""
-        return current_policies(self.policy_records())
+    def policies(self, with_text: bool = False) -> DataFrame:
+        """Keyed policy table (last valid record per key), with ``policy_raw`` only on request."""
+        return current_policies(self.policy_records(), with_text)
 
     def energy(self) -> DataFrame:
         """Current cleaned energy documents."""

@@ -277,7 +277,7 @@ def energy_mix_clusters(spark, source_dir, k: int = 4):
 
 
 def policy_type_classifier(spark, source_dir):
-    return models.policy_type_classifier(WarehouseInputs(spark, source_dir).policies())
+    return models.policy_type_classifier(WarehouseInputs(spark, source_dir).policies(with_text=True))
 
 
 def disaster_count_forecast(spark, source_dir):
