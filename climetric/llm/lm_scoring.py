@@ -1,10 +1,13 @@
 """How usual each document's wording is, by stupid-backoff scores from the corpus itself.
 
-A word pair that another document has too scores its relative frequency after
-the first word; any other backs off to the second word's share of all words,
-times a constant.  The sum over a document is taken in two parts: every word
-as if its pair were new, and for each pair that is not, what it gains on that.
-Words and pairs go through the shuffle as hashes, each document's own counted
+A document is scored by the words and pairs of all others: its own are taken off
+every count.  A word pair that another document has scores its relative
+frequency after the first word; any other backs off to the second word's share
+of all words, times a constant, where a word that no other document has counts
+as found once.
+
+The sum over a document is taken in two parts: every word as if its pair were
+new, and for each pair that is not, what it gains on that.  Words and pairs go through the shuffle as hashes, each document's own counted
 beforehand, and only pairs of several documents are ever joined to word counts.
 """
 
@@ -31,9 +34,10 @@ MIX = np.int64(0x1E3779B97F4A7C15)  # any odd number: makes the hash of a pair d
 def _counted_grams(docs: DataFrame, order: int) -> DataFrame:
     """Each document's distinct words (``order`` 1) or word pairs (2), and how often it has them.
 
-    The start of a text counts as a word.
+    ``own_u`` and ``own_w`` count the first and second word in the document, and
+    ``size`` all its words.  The start of a text counts as a word.
     """
-    names = ["gram", "u", "w", "n"]
+    names = ["gram", "u", "w", "n", "own_u", "own_w", "size"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -47,11 +51,15 @@ def _counted_grams(docs: DataFrame, order: int) -> DataFrame:
                     row = np.append(START, hashed) if words else hashed
                     first, second = (row[:-1], row[1:]) if order == 2 else (np.zeros_like(row), row)
                     gram, where, n = np.unique(first * MIX + second, return_index=True, return_counts=True)
-                    found.append((gram, first[where], second[where], n))
+                    _, number, own = np.unique(row, return_inverse=True, return_counts=True)
+                    own_u, own_w = (own[number[:-1]], own[number[1:]]) if order == 2 else (own[number], own[number])
+                    found.append((gram, first[where], second[where], n, own_u[where], own_w[where],
+                                  np.full(len(gram), len(words))))
                 counted = pd.DataFrame({k: np.concatenate(v) for k, v in zip(names, zip(*found), strict=True)})
                 yield counted.assign(doc_id=np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found]))
 
-    return docs.select("doc_id", "text").mapInPandas(count, "doc_id long, gram long, u long, w long, n long")
+    return docs.select("doc_id", "text").mapInPandas(
+        count, "doc_id long, gram long, u long, w long, n long, own_u long, own_w long, size long")
 
 
 def backoff_scores(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
@@ -63,19 +71,22 @@ def backoff_scores(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     words, pairs = _counted_grams(docs, 1), _counted_grams(docs, 2)
     word_counts = materialize(words.groupBy("gram").agg(F.sum("n").alias("total")))
     corpus = word_counts.filter(F.col("gram") != START).agg(F.sum("total")).first()[0] or 1
-    new_pair = log(backoff) - log(corpus)
+    new_pair = F.lit(log(backoff)) - F.log(F.greatest(F.lit(corpus) - F.col("size"), F.lit(1)))
 
     known = (pairs.groupBy("gram").agg(F.sum("n").alias("total"), F.count("*").alias("documents"),
                                        F.min("u").alias("u"), F.min("w").alias("w"))
              .filter(F.col("documents") > 1))
-    gains = materialize(
+    known = materialize(
         known.join(word_counts.toDF("u", "total_u"), "u").join(word_counts.toDF("w", "total_w"), "w")
-        .select("gram", (F.log("total") - F.log("total_u") - F.log("total_w") - new_pair).alias("gain")))
-
-    terms = (words.filter(F.col("gram") != START).select("doc_id", "gram", "n").join(word_counts, "gram")
-             .select("doc_id", "n", (F.col("n") * (F.log("total") + new_pair)).alias("term"))
-             .unionByName(pairs.select("doc_id", "gram", "n").join(gains, "gram")
-                          .select("doc_id", F.lit(0).cast("long").alias("n"), (F.col("n") * F.col("gain")).alias("term"))))
+        .select("gram", "total", "total_u", "total_w"))
+    gain = (F.log(F.col("total") - F.col("n")) - F.log(F.col("total_u") - F.col("own_u"))
+            - F.log(F.col("total_w") - F.col("own_w")) - new_pair)
+
+    new_word = F.log(F.greatest(F.col("total") - F.col("n"), F.lit(1))) + new_pair
+    terms = (words.filter(F.col("gram") != START).select("doc_id", "gram", "n", "size").join(word_counts, "gram")
+             .select("doc_id", "n", (F.col("n") * new_word).alias("term"))
+             .unionByName(pairs.select("doc_id", "gram", "n", "own_u", "own_w", "size").join(known, "gram")
+                          .select("doc_id", F.lit(0).cast("long").alias("n"), (F.col("n") * gain).alias("term"))))
     totals = terms.groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum("term").alias("sum"))
     return docs.select("doc_id").join(totals, "doc_id", "left").select(
         "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("sum") / F.col("n_words")).alias("score"))

@@ -14,16 +14,14 @@ def test_scores_match_plain_counts(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("word", F.lit(1))
     split = {d: (t or "").lower().split() for d, t in texts.items()}
     pairs = {d: Counter(zip(["", *w], w, strict=False)) for d, w in split.items()}
-    total, documents = Counter(), Counter()
-    for counts in pairs.values():
-        total.update(counts)
-        documents.update(counts.keys())
-    words = Counter(w for ws in split.values() for w in [*ws, *([""] if ws else [])])
+    own = {d: Counter([*w, *([""] if w else [])]) for d, w in split.items()}
+    total, words = sum(pairs.values(), Counter()), sum(own.values(), Counter())
     size = sum(map(len, split.values()))
     got = {r["doc_id"]: r for r in backoff_scores(docs).collect()}
     for d, counts in pairs.items():
-        expected = sum(n * log(total[p] / words[p[0]] if documents[p] > 1 else 0.4 * words[p[1]] / size)
-                       for p, n in counts.items())
+        others, other_words = total - counts, words - own[d]
+        expected = sum(n * log(others[p] / other_words[p[0]] if others[p] else
+                               0.4 * max(other_words[p[1]], 1) / (size - len(split[d]))) for p, n in counts.items())
         assert got[d]["n_words"] == len(split[d])
         assert got[d]["score"] == (pytest.approx(expected / len(split[d])) if split[d] else None)
     assert backoff_scores(docs.limit(0)).collect() == []
