@@ -7,6 +7,10 @@ the share of documents nearest to the centre, computes their mean and
 covariance anew, and repeats.  Documents too far away by Mahalanobis distance
 are rejected.  Junk therefore can't shift the yardstick it is measured with.
 
+A language and source with so few documents that one outlier would be among
+those kept is measured against its whole language, or against all documents if
+the language has as few.
+
 A language and source may hold a third of all documents: its sums, medians and
 distance limits come from partial aggregates, never from one task.
 """
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -95,10 +100,10 @@ def _precision(covariance: pd.Series) -> pd.Series:
     return covariance.map(lambda c: np.linalg.inv(np.reshape(c, (size, size)) + floor).ravel())
 
 
-def _with_group(rows: DataFrame, groups: DataFrame, most_broadcast: int = 10_000) -> DataFrame:
+def _with_group(rows: DataFrame, groups: DataFrame, how: str = "inner", most_broadcast: int = 10_000) -> DataFrame:
     """Join the estimates of each group: broadcast while they are few, else a join that splits hot groups."""
     few = groups.limit(most_broadcast + 1).count() <= most_broadcast
-    return rows.join(F.broadcast(groups) if few else groups, "unit")
+    return rows.join(F.broadcast(groups) if few else groups, "unit", how)
 
 
 def _estimate(rows: DataFrame, scale: float) -> DataFrame:
@@ -133,22 +138,40 @@ def robust_estimates(rows: DataFrame, kept_share: float, steps: int) -> DataFram
     return found
 
 
+def _wider_units(passed: DataFrame, least: int) -> DataFrame:
+    """``unit`` and ``wider`` of each unit under ``least`` rows: its language, or all if that has as few."""
+    counts = materialize(passed.groupBy("unit", "language").agg(F.count("*").alias("n")))
+    languages = counts.groupBy("language").agg(F.sum("n").alias("n_language"))
+    return materialize(counts.filter(F.col("n") < least).join(languages, "language").select(
+        "unit", F.when(F.col("n_language") >= least, F.col("language")).otherwise("all").alias("wider")))
+
+
 def quality_verdicts(docs: DataFrame, kept_share: float = 0.75, steps: int = 3,
                      furthest: float = 60.0) -> DataFrame:
     """Statistics of every document and whether it is kept.
 
     Returns ``doc_id``, the five statistics of its whole text, ``base_failed``
     (under 50 words, or over half of the words repeated), ``distance`` (squared
-    Mahalanobis distance from its language and source, null where the plain
-    limits already failed) and ``kept``.  ``furthest`` is the largest distance
+    Mahalanobis distance from its language and source, or from its language or
+    all documents where those are too few; null where the plain limits already
+    failed) and ``kept``.  ``furthest`` is the largest distance
     kept; it is wide, so that only clear outliers go.  A null text is an empty
     one and fails; null languages or sources form groups of their own.
     """
     stats = materialize(with_text_stats(docs).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
     unit = F.to_json(F.struct(*GROUP)).alias("unit")
-    passed = materialize(stats.filter(~F.col("base_failed")).select("doc_id", unit, *_features()))
-    far = (_with_group(passed, robust_estimates(passed, kept_share, steps))
+    passed = materialize(stats.filter(~F.col("base_failed")).select(
+        "doc_id", unit, F.concat(F.lit("language "), F.to_json(F.struct("lang"))).alias("language"), *_features()))
+    wider = _wider_units(passed, ceil(1 / (1 - kept_share) - 1e-9))
+    yardstick = passed
+    if not wider.isEmpty():
+        wanted = wider.select("wider").distinct()
+        for name in (F.col("language"), F.lit("all")):
+            yardstick = yardstick.unionByName(
+                passed.withColumn("unit", name).join(wanted, F.col("unit") == F.col("wider"), "left_semi"))
+        passed = _with_group(passed, wider, "left").withColumn("unit", F.coalesce("wider", "unit"))
+    far = (_with_group(passed, robust_estimates(yardstick, kept_share, steps))
            .select(F.col("doc_id").alias("measured_id"), _distance().alias("distance")))
     return (stats.join(far, F.col("doc_id") == F.col("measured_id"), "left")
             .select("doc_id", *(c.split()[0] for c in STATS.split(", ")), "base_failed", "distance",

@@ -34,3 +34,16 @@ def test_statistics_and_outliers(spark):
         assert got[i]["base_failed"] == (stats[0] < 50 or 2 * stats[4] > stats[0])
         assert got[i]["kept"] == (i < len(clean)), text
     assert quality_verdicts(docs.limit(0)).collect() == []
+
+
+def test_outliers_of_rare_sources(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefg", k=rng.randrange(2, 9))) for _ in range(900)]
+    clean = [" ".join(rng.choices(vocabulary, k=100)) for _ in range(45)]
+    junk = [" ".join(w + "&&&" for w in t.split()) for t in clean[:3]]  # made-up text full of symbols
+    places = [*[("en", "web")] * 40, ("en", "rare"), ("en", None), ("fr", "web"), ("fr", "rare"), (None, None),
+              ("en", "rare"), ("en", "single"), ("de", "single")]
+    rows = [(i, t, *place) for i, (t, place) in enumerate(zip([*clean, *junk], places, strict=True))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r["doc_id"]: r["kept"] for r in quality_verdicts(docs).collect()}
+    assert got == {i: i < len(clean) for i in range(len(rows))}
