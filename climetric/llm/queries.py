@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climetric.llm.embedding_neardup import embedding_groups
+from climetric.llm.inner_product_search import largest_products
 from climetric.llm.license_scan import scan_licences
 from climetric.llm.line_dedup import remove_repeated_lines
 from climetric.llm.lm_scoring import backoff_scores
@@ -12,6 +14,7 @@ from climetric.llm.mixing import mixing_rates
 from climetric.llm.packing import pack_documents
 from climetric.llm.quality_outliers import quality_verdicts
 from climetric.llm.simhash_neardup import simhash_groups
+from climetric.llm.token_alignment import align_tokenizers
 from climetric.llm.token_counts import token_counts
 from climetric.sources.landing import read_landing_table
 
@@ -61,3 +64,14 @@ def embedding_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame
 def document_wording_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stupid-backoff score of every document against the whole corpus."""
     return backoff_scores(read_landing_table(spark, source_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary align in every document, with a digest of the groups."""
+    return align_tokenizers(read_landing_table(spark, source_dir, "documents"), groups=F.sha2("groups", 256)
+                            ).withColumnRenamed("groups", "groups_sha256")
+
+
+def most_similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    return largest_products(read_landing_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
