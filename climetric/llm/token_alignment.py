@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 from climetric.llm.segments import load_tokenizer, tokenizer_folder
 from climetric.operators.materialize import materialize
 
-BLOCK_CHARACTERS = 4_000_000  # a longer text is a block of its own
+BLOCK_CHARACTERS = 2_000_000  # a longer text is a block of its own
+# Where byte-level vocabularies cut a text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 ALIGNED = ("block long, text string, n_a long, n_b long, n_groups long, n_links long, groups string,"
            " links array<int>, pairs array<long>, documents array<long>")
@@ -46,22 +49,24 @@ def _vocabulary(encode, token_bytes: list[bytes]) -> Vocabulary:
 
 @lru_cache(maxsize=2)
 def byte_level_vocabulary(path: str) -> Vocabulary:
-    """A byte-level vocabulary file; special tokens inside texts are plain text."""
+    """A byte-level vocabulary file; special tokens inside texts are plain text.
+
+    Merges are numbered in the order in which they apply, so the ids serve as
+    ranks for a library that finds the same tokens several times as fast.
+    """
+    import tiktoken
+
     tokenizer = load_tokenizer(path)
     # Printable bytes are written as themselves, the others as the characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        tokenizer.encode_special_tokens = True
-        try:
-            return [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        finally:
-            tokenizer.encode_special_tokens = False  # the loaded tokenizer is shared
-
-    entries = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    return _vocabulary(encode, [bytes(byte_of.get(c, 0) for c in entry) for entry in entries])
+    special = tokenizer.get_added_tokens_decoder()
+    token_bytes = [b"" if i in special else bytes(byte_of[c] for c in tokenizer.id_to_token(i))
+                   for i in range(tokenizer.get_vocab_size())]
+    ranks = {entry: i for i, entry in enumerate(token_bytes) if entry}
+    fast = tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return _vocabulary(lambda texts: [fast.encode_ordinary(" " + t) for t in texts], token_bytes)
 
 
 @lru_cache(maxsize=2)
@@ -101,24 +106,29 @@ def align(ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.n
     ``ends`` are the bytes up to the end of each token or text.  Between two
     neighbouring ends of either side lies exactly one overlap of two tokens.
     """
-    ends = np.union1d(ends_a, ends_b)
-    together = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    closes_a, closes_b = np.searchsorted(ends_a, together), np.searchsorted(ends_b, together)
-    group_a, group_b = np.searchsorted(together, ends_a), np.searchsorted(together, ends_b)
-    ordered = np.empty(len(ids_a) + len(ids_b), dtype=np.int64)
+    stops_a, stops_b = np.zeros(text_ends[-1] + 1, dtype=bool), np.zeros(text_ends[-1] + 1, dtype=bool)
+    stops_a[ends_a] = stops_b[ends_b] = True
+
+    def before(stops: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How many of ``stops`` lie before each of ``ends``."""
+        return (np.cumsum(stops, dtype=np.int32) - stops)[ends]
+
+    either, both = stops_a | stops_b, stops_a & stops_b
+    ends, together = np.flatnonzero(either), np.flatnonzero(both)
+    closes_a, closes_b = before(stops_a, together), before(stops_b, together)
+    ordered = np.empty(len(ids_a) + len(ids_b), dtype=np.int32)
     coded_a, coded_b = ids_a.copy(), ids_b.copy()
     coded_a[closes_a] += names
     coded_b[closes_b] += 2 * names
-    ordered[np.arange(len(ids_a)) + np.append(0, closes_b + 1)[group_a]] = coded_a
-    ordered[np.arange(len(ids_b)) + closes_a[group_b] + 1] = coded_b
-    return Alignment(ids_a[np.searchsorted(ends_a, ends)], ids_b[np.searchsorted(ends_b, ends)],
-                     np.searchsorted(ends, text_ends, side="right"),
-                     np.searchsorted(together, text_ends, side="right"), ordered)
+    ordered[np.arange(len(ids_a)) + np.append(0, closes_b + 1)[before(both, ends_a)]] = coded_a
+    ordered[np.arange(len(ids_b)) + closes_a[before(both, ends_b)] + 1] = coded_b
+    return Alignment(ids_a[before(stops_a, ends)], ids_b[before(stops_b, ends)],
+                     before(either, text_ends) + 1, before(both, text_ends) + 1, ordered)
 
 
 def _joined(ids: list[list[int]], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids in one array, the end of each token in bytes, and the tokens up to the end of each text."""
-    flat = np.fromiter((i for text in ids for i in text), dtype=np.int64, count=sum(map(len, ids)))
+    flat = np.fromiter(chain.from_iterable(ids), dtype=np.int64, count=sum(map(len, ids)))
     return flat, np.cumsum(vocabulary.sizes[flat]), np.cumsum([len(text) for text in ids])
 
 
@@ -136,9 +146,9 @@ def align_block(texts: list[str], copies: np.ndarray, first: Vocabulary, second:
     size = max(len(first.sizes), len(second.sizes))
     found = align(flat_a, flat_b, ends_a, ends_b, np.cumsum([len(wanted[k]) for k in whole]), size)
 
-    pairs, links = np.unique(found.links_a << 32 | found.links_b, return_inverse=True)
+    links, pairs = pd.factorize(found.links_a << 32 | found.links_b)
     owner = np.repeat(np.arange(len(whole)), np.diff(found.link_ends, prepend=0))
-    held = np.unique(owner * len(pairs) + links)
+    held = pd.unique(owner * len(pairs) + links)
     documents = np.bincount(held % len(pairs), weights=copies[whole][held // len(pairs)]).astype(np.int64)
 
     names, both = _id_names(size), upto_a + upto_b

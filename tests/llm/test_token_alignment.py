@@ -3,7 +3,7 @@
 from collections import Counter
 
 import pytest
-from climetric.llm.segments import tokenizer_folder
+from climetric.llm.segments import load_tokenizer, tokenizer_folder
 from climetric.llm.token_alignment import align_tokenizers, load_vocabulary
 
 SCHEMA = "doc_id long, text string, groups string"
@@ -50,7 +50,7 @@ def brute_force(texts):
             for one in aligned]
 
 
-@pytest.mark.parametrize("characters", [4_000_000, 40])
+@pytest.mark.parametrize("characters", [2_000_000, 40])
 def test_alignment_matches_plain_loops(spark, monkeypatch, characters):
     monkeypatch.setattr("climetric.llm.token_alignment.BLOCK_CHARACTERS", characters)
     docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(TEXTS)], SCHEMA)
@@ -70,3 +70,11 @@ def test_groups_can_be_replaced_and_rows_repeat(spark):
 
 def test_empty_table(spark):
     assert align_tokenizers(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_ids_are_those_of_the_vocabulary_file():
+    path = f"{tokenizer_folder()}/byte_bpe_50k.json"
+    texts = [t for t in TEXTS if t is not None and "<|" not in t]
+    texts += [f"a{chr(k)}b1{chr(k)}2 {chr(k)}{chr(k)} {chr(k)} x" for k in range(1, 0x3000, 7)]
+    expected = load_tokenizer(path).encode_batch([" " + t for t in texts], add_special_tokens=False)
+    assert load_vocabulary(path).encode(texts) == [e.ids for e in expected]
