@@ -4,10 +4,10 @@ Vectors are sorted by the nearest of a few pivots and their distance from it,
 and each batch of neighbours becomes a tree.  A node has a routing vector, the
 radius that covers everything below it and its distance from the parent's
 routing vector; its leaves are pages of vectors with their own distances.  A
-query visits the most promising node first.  With c a routing vector, no
+query visits the most promising page first.  With c a routing vector, no
 product below its node exceeds q.c + |q| * radius; by the triangle inequality
 the parent's product and the stored distance bound q.c itself, so most products
-are never computed.  The search ends when no node can improve the result.
+are never computed.  The search ends when no page can improve the result.
 
 Queries are first searched in the tree that holds them, which gives each a
 score to beat.  Then every block of queries meets every group of trees, each
@@ -16,8 +16,6 @@ pair in a task of its own, so neither queries nor vectors are ever gathered.
 
 from __future__ import annotations
 
-import heapq
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,6 +32,7 @@ PAGE = 256            # most vectors of a leaf
 CHILDREN = 8
 TREE_GROUP = 20_000   # vectors and queries that meet in one task, about
 QUERY_BLOCK = 4_000
+SLACK = 0.5           # bounds are rounded, products are whole numbers
 
 
 class Tree(NamedTuple):
@@ -102,39 +101,55 @@ def build_tree(rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> Tree:
     return Tree(rows[order], ids[order], vectors[order], distances, table)
 
 
-def search(tree: Tree, row: int, query: np.ndarray, k: int, beat: float = -math.inf, best: Best = NOTHING) -> Best:
-    """The ``k`` best of ``best`` and the tree's vectors other than ``row``, by inner product with ``query``.
+def _node_bounds(tree: Tree, queries: np.ndarray, lengths: np.ndarray, lowest: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """For each query and node: the product with its routing vector, and the most that anything below it can reach.
 
-    Vectors with a score below ``beat`` may be missing.
+    Where a node above is hopeless, or the stored distances show that this one is, nothing is computed.
     """
-    length = math.sqrt(query @ query) * (1 + 1e-9)
-    slack = 0.5  # bounds are rounded, products are whole numbers
-
-    def lowest() -> float:
-        return max(beat, best.scores[-1]) if len(best.scores) == k else beat
-
-    product = tree.vectors[int(tree.nodes[0, 0])] @ query
-    waiting = [(-(product + length * tree.nodes[0, 1]), 0, product)]
-    while waiting:
-        bound, at, product = heapq.heappop(waiting)
-        if slack - bound < lowest():
+    radius, away = tree.nodes[:, 1], tree.nodes[:, 2]
+    routing, first_child, children = tree.nodes[:, [0, 5, 6]].astype(np.int64).T
+    products = np.full((len(queries), len(tree.nodes)), -np.inf)
+    products[:, 0] = queries @ tree.vectors[routing[0]]
+    for node in np.flatnonzero(children):
+        below = np.arange(first_child[node], first_child[node] + children[node])
+        reach = products[:, node] + lengths * (away[below] + radius[below]).max() + SLACK
+        asking = np.flatnonzero(reach >= lowest)
+        if len(asking):
+            products[np.ix_(asking, below)] = queries[asking] @ tree.vectors[routing[below]].T
+    return products, products + np.outer(lengths, radius) + SLACK
+
+
+def search(tree: Tree, rows: np.ndarray, queries: np.ndarray, beat: np.ndarray, best: list[Best], k: int) -> None:
+    """Add to each query's ``best`` what the tree has among the ``k`` largest products with other rows.
+
+    Vectors with a product below the query's ``beat`` may be missing.  Queries go
+    from page to page, each to its most promising one first; those that meet on
+    a page are compared with it together.
+    """
+    def score_to_beat(query: int) -> float:
+        return max(beat[query], best[query].scores[-1]) if len(best[query].scores) == k else beat[query]
+
+    lengths = np.sqrt(np.square(queries).sum(axis=1)) * (1 + 1e-9)
+    lowest = np.array([score_to_beat(query) for query in range(len(queries))])
+    products, bounds = _node_bounds(tree, queries, lengths, lowest)
+    pages = np.flatnonzero(tree.nodes[:, 6] == 0)
+    order = pages[np.argsort(-bounds[:, pages], axis=1)]
+    for page_of in order.T:
+        waiting = np.flatnonzero(bounds[np.arange(len(queries)), page_of] >= lowest)
+        if not len(waiting):
             break
-        first, last, child, children = tree.nodes[at, 3:].astype(np.int64)
-        if children:
-            below = np.arange(child, child + children)
-            reach = length * (tree.nodes[below, 1] + tree.nodes[below, 2])
-            below = below[product + reach + slack >= lowest()]
-            products = tree.vectors[tree.nodes[below, 0].astype(np.int64)] @ query
-            bounds = products + length * tree.nodes[below, 1]
-            for bound, node, own in zip(bounds.tolist(), below.tolist(), products.tolist(), strict=True):
-                heapq.heappush(waiting, (-bound, node, own))
-            continue
-        near = first + np.flatnonzero(product + length * tree.distances[first:last] + slack >= lowest())
-        scores = tree.vectors[near] @ query
-        good = (scores >= lowest()) & (tree.rows[near] != row)
-        if good.any():
-            best = best.merged(scores[good], tree.ids[near[good]], k)
-    return best
+        for page in np.unique(page_of[waiting]):
+            asking = waiting[page_of[waiting] == page]
+            first, last = tree.nodes[page, 3:5].astype(np.int64)
+            reach = (lowest[asking] - products[asking, page] - SLACK) / np.maximum(lengths[asking], 1e-300)
+            near = first + np.flatnonzero(tree.distances[first:last] >= reach.min())
+            scores = queries[asking] @ tree.vectors[near].T
+            good = (scores >= lowest[asking, None]) & (tree.rows[near] != rows[asking, None])
+            for at in np.flatnonzero(good.any(axis=1)):
+                query, chosen = asking[at], good[at]
+                best[query] = best[query].merged(scores[at, chosen], tree.ids[near[chosen]], k)
+                lowest[query] = score_to_beat(query)
 
 
 def _trees(vectors: pd.DataFrame) -> Iterator[Tree]:
@@ -170,16 +185,15 @@ def _with_score_to_beat(vectors: DataFrame, k: int) -> DataFrame:
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            batch = batch.assign(tree=number, row=number + np.arange(len(batch)))
+            batch = batch.assign(tree=number, row=number + np.arange(len(batch)), beat=np.nan)
             number += len(batch)
-            beat = {}
-            queries = set(batch["row"][batch["is_query"]])
-            for tree in _trees(batch) if queries else ():
-                for row, query in zip(tree.rows.tolist(), tree.vectors, strict=True):
-                    if row in queries:
-                        found = search(tree, row, query, k).scores
-                        beat[row] = found[-1] if len(found) == k else -math.inf
-            yield batch.assign(beat=batch["row"].map(beat).astype(float))
+            for tree in _trees(batch) if batch["is_query"].any() else ():
+                asked = np.flatnonzero(np.isin(tree.rows, batch["row"][batch["is_query"]]))
+                best = [NOTHING] * len(asked)
+                search(tree, tree.rows[asked], tree.vectors[asked], np.full(len(asked), -np.inf), best, k)
+                batch.loc[tree.rows[asked] - batch["row"].iloc[0], "beat"] = [
+                    b.scores[-1] if len(b.scores) == k else -np.inf for b in best]
+            yield batch
 
     return vectors.mapInPandas(searched, "vec_id long, vector array<long>, is_query boolean,"
                                          " tree long, row long, beat double")
@@ -187,19 +201,19 @@ def _with_score_to_beat(vectors: DataFrame, k: int) -> DataFrame:
 
 def _search_trees(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """What each query of a block finds in a group of trees."""
-    best = dict.fromkeys(queries["row"], NOTHING)
-    asked = [(row, np.array(vector, dtype=np.float64), beat)
-             for row, vector, beat in queries[["row", "vector", "beat"]].itertuples(index=False)]
-    for tree in _trees(vectors):
-        for row, query, beat in asked:
-            if len(query) == tree.vectors.shape[1]:
-                best[row] = search(tree, row, query, k, beat, best[row])
-    sizes = np.array([len(b.ids) for b in best.values()], dtype=np.int64)
-    return pd.DataFrame({
-        "row": np.repeat(np.array(list(best), dtype=np.int64), sizes),
-        "query_id": np.repeat(queries["vec_id"].to_numpy(), sizes),
-        "vec_id": np.concatenate([NOTHING.ids, *[b.ids for b in best.values()]]),
-        "score": np.concatenate([NOTHING.scores, *[b.scores for b in best.values()]]).astype(np.int64)})
+    trees, found = list(_trees(vectors)), []
+    for width, asked in queries.groupby(queries["vector"].str.len()):
+        best = [NOTHING] * len(asked)
+        own, rows = np.stack(asked["vector"].to_numpy()).astype(np.float64), asked["row"].to_numpy()
+        for tree in trees:
+            if tree.vectors.shape[1] == width:
+                search(tree, rows, own, asked["beat"].to_numpy(), best, k)
+        sizes = [len(b.ids) for b in best]
+        found.append(pd.DataFrame({
+            "row": np.repeat(rows, sizes), "query_id": np.repeat(asked["vec_id"].to_numpy(), sizes),
+            "vec_id": np.concatenate([b.ids for b in best]),
+            "score": np.concatenate([b.scores for b in best]).astype(np.int64)}))
+    return pd.concat(found) if found else pd.DataFrame(columns=["row", "query_id", "vec_id", "score"], dtype=np.int64)
 
 
 def largest_products(embeddings: DataFrame, queries: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -230,10 +244,12 @@ def largest_products(embeddings: DataFrame, queries: Column, k: int = 20, scale:
     def each(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
+    # As many tasks as there are meetings, if the session allows: each takes long for its few bytes.
+    tasks = min(groups * blocks, int(planted.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     trees = planted.select("tree", "row", "vec_id", "vector", part("tree", groups).alias("trees"),
-                           each(blocks).alias("block"))
+                           each(blocks).alias("block")).repartition(tasks, "trees", "block")
     asked = asked.select("row", "vec_id", "vector", "beat", part("row", blocks).alias("block"),
-                         each(groups).alias("trees"))
+                         each(groups).alias("trees")).repartition(tasks, "trees", "block")
     found = trees.groupBy("trees", "block").cogroup(asked.groupBy("trees", "block")).applyInPandas(
         lambda left, right: _search_trees(left, right, k), "row long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
