@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from climetric.llm.segments import load_tokenizer, tokenizer_folder
 from climetric.operators.materialize import materialize
+from climetric.session import new_run_folder
 
 BLOCK_CHARACTERS = 2_000_000  # a longer text is a block of its own
 # Where byte-level vocabularies cut a text before merging.
@@ -179,14 +180,25 @@ def _align_texts(texts: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
 
 def _score_block(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    """Sum the corpus-wide counts of each text's links, and count the links that are their first id's best."""
-    answers = answers.sort_values("number")
-    counts, best = answers["count"].to_numpy(), answers["best"].to_numpy()
-    return texts.assign(n_best=[int(best[links].sum()) for links in texts["links"]],
-                        count_sum=[int(counts[links].sum()) for links in texts["links"]]
+    """Sum the corpus-wide counts of each text's links, and count the links that are their first id's best.
+
+    A pair without an answer is held by one document and isn't the best.
+    """
+    size = 1 + max((int(links.max()) for links in texts["links"]), default=-1)
+    counts, best = np.ones(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+    counts[answers["number"]], best[answers["number"]] = answers["count"], answers["best"]
+    return texts.assign(n_best=[best[links].sum() for links in texts["links"]],
+                        count_sum=[counts[links].sum() for links in texts["links"]]
                         )[["text", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]]
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared folder in columns, where its many small numbers take little room."""
+    path = new_run_folder(table.sparkSession, "token_alignment")
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def align_tokenizers(docs: DataFrame, first: str = "byte_bpe_50k.json", second: str = "piece_bpe_32k.model",
                      folder: str | None = None, groups: Column | None = None) -> DataFrame:
     """Align the tokens of two vocabularies in every text of ``docs(doc_id, text)``.
@@ -206,7 +218,7 @@ def align_tokenizers(docs: DataFrame, first: str = "byte_bpe_50k.json", second:
     folder = tokenizer_folder(folder)
     digest = F.sha2("text", 256)
     texts = docs.filter(F.length("text") > 0).groupBy("text").agg(F.count("*").alias("copies"))
-    aligned = materialize(
+    aligned = _written(
         _align_texts(texts, os.path.join(folder, first), os.path.join(folder, second))
         .withColumns({"groups": F.col("groups") if groups is None else groups, "text": digest}))
 
@@ -215,9 +227,11 @@ def align_tokenizers(docs: DataFrame, first: str = "byte_bpe_50k.json", second:
     counts = materialize(asked.groupBy(F.col("pairs").alias("pair")).agg(F.sum("documents").alias("count")))
     first_id = F.shiftright("pair", 32)
     highest = counts.groupBy(first_id.alias("id")).agg(F.max("count").alias("highest"))
-    answers = (asked.select("asking", "number", F.col("pairs").alias("pair"))
-               .join(counts.join(highest, first_id == F.col("id")), "pair")
-               .select("asking", "number", "count", (F.col("count") == F.col("highest")).alias("best")))
+    best = F.col("count") == F.col("highest")
+    telling = (counts.join(highest, first_id == F.col("id")).filter(best | (F.col("count") > 1))
+               .select("pair", "count", best.alias("best")))
+    answers = (asked.select("asking", "number", F.col("pairs").alias("pair")).join(telling, "pair")
+               .select("asking", "number", "count", "best"))
     scored = (aligned.drop("pairs", "documents").groupBy("block").cogroup(answers.groupBy("asking"))
               .applyInPandas(_score_block, SCORED))
 
