@@ -9,10 +9,11 @@ built-in expression, so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from climetric.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, strip_whitespace
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -20,6 +21,24 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def with_json(df: DataFrame, name: str, text: Column | str, strict: bool = False) -> DataFrame:
+    """Add ``text`` parsed into a VARIANT column; text that isn't JSON gives NULL, or an error if ``strict``.
+
+    If an object repeats a key, its last value counts.  The parser takes that
+    setting when the column is added, so the session's own value is put back.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(REPEATED_KEYS, None)
+    conf.set(REPEATED_KEYS, "true")
+    try:
+        return df.withColumn(name, (F.parse_json if strict else F.try_parse_json)(_c(text)))
+    finally:
+        if before is None:
+            conf.unset(REPEATED_KEYS)
+        else:
+            conf.set(REPEATED_KEYS, before)
+
+
 def json_type(doc: Column | str, path: str) -> Column:
     """JSON type name of a field: 'STRING', 'BOOLEAN', 'BIGINT', 'VOID' (null), 'OBJECT<..>'; NULL if missing."""
     return F.schema_of_variant(F.try_variant_get(_c(doc), path, "variant"))

@@ -20,6 +20,7 @@ from climetric.functions.documents import (
     json_missing_or_null,
     json_string,
     json_type,
+    with_json,
 )
 
 MEASURE_PATHS = {
@@ -46,10 +47,10 @@ def with_document(df: DataFrame, body_col: str = "body") -> DataFrame:
     The parser stops after the first value it finds.  An end mark behind the body
     shows whether that value was all of it.
     """
-    closed = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit(',"end"]')))
-    whole = F.try_variant_get("closed_body", "$[1]", "string") == "end"
-    return (df.withColumn("closed_body", closed)
-            .withColumn("doc", F.when(whole, F.try_variant_get("closed_body", "$[0]", "variant")))
+    closed = with_json(df, "closed_body", F.concat(F.lit("["), F.col(body_col), F.lit(',"end"]')))
+    whole = ((F.try_variant_get("closed_body", "$[1]", "string") == "end")
+             & F.try_variant_get("closed_body", "$[2]", "variant").isNull())
+    return (closed.withColumn("doc", F.when(whole, F.try_variant_get("closed_body", "$[0]", "variant")))
             .drop("closed_body"))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from climetric.functions.documents import json_string
+from climetric.functions.documents import json_string, with_json
 
 # Policy CSV header names and the landing-table columns they fill.
 POLICY_CSV_COLUMNS = {
@@ -87,19 +87,38 @@ def read_document_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return _documents(rows.select(F.try_variant_get("row", "$.doc", "variant").alias("doc")))
 
 
-def read_change_page_files(spark: SparkSession, path: str) -> DataFrame:
-    """Changes of landed feed pages ``{"results": [{"seq", "id", "changes", "deleted", "doc"}], "last_seq"}``.
+def parse_change_pages(pages: DataFrame, page_col: str = "value") -> DataFrame:
+    """Changes of feed pages ``{"results": [{"seq", "id", "changes", "deleted", "doc"}], "last_seq"}``.
 
-    Returns seq, doc_id, rev, deleted, body (NULL when the page omitted the document).
+    Returns seq, doc_id, rev, deleted and doc (VARIANT; NULL when the page left
+    the document out).  A page that isn't JSON is an error: skipping it would
+    lose its changes.
     """
-    files = _whole_files(spark, path)
-    results = files.select(F.explode(F.try_variant_get("file", "$.results", "array<variant>")).alias("c"))
+    parsed = with_json(pages, "page", page_col, strict=True)
+    results = parsed.select(F.explode(F.try_variant_get("page", "$.results", "array<variant>")).alias("c"))
     doc = F.try_variant_get("c", "$.doc", "variant")
     return results.select(
         F.try_variant_get("c", "$.seq", "bigint").alias("seq"),
         F.try_variant_get("c", "$.id", "string").alias("doc_id"),
-        F.coalesce(F.try_variant_get("c", "$.changes[0].rev", "string"),
-                   json_string(doc, "$._rev")).alias("rev"),
+        F.coalesce(F.try_variant_get("c", "$.changes[0].rev", "string"), json_string(doc, "$._rev")).alias("rev"),
         F.coalesce(F.try_variant_get("c", "$.deleted", "boolean"), F.lit(False)).alias("deleted"),
-        F.when(doc.isNotNull() & ~F.is_variant_null(doc), F.to_json(doc)).alias("body"),
-    )
+        F.when(~F.is_variant_null(doc), doc).alias("doc"))
+
+
+def read_change_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Changes of landed feed pages: seq, doc_id, rev, deleted and body (NULL when the page left it out)."""
+    pages = spark.read.option("wholetext", True).text(path)
+    return parse_change_pages(pages).withColumn("body", F.to_json("doc")).drop("doc")
+
+
+def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with one JSON document each: ``line_id`` and ``line``.
+
+    Large files are read by several tasks.  ``line_id`` orders lines by file name
+    and place in the file; it is a struct, since a task can't know how many lines
+    stand before its part of a file.
+    """
+    return spark.read.text(path).select(
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("row")).alias("line_id"),
+        F.col("value").alias("line"))

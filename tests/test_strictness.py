@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from climetric.functions.text import parse_decimal, strict_int
-from climetric.operators.energy import with_document
+from climetric.operators.energy import clean_documents, document_rejects, with_document
 from climetric.operators.temporal import with_previous_year
 from climetric.sources.files import read_policy_csv
 from climetric.streaming.energy_feed import CHANGE_SCHEMA, follow_energy_changes, read_change_table
@@ -55,3 +55,10 @@ def test_feed_keeps_changes_that_land_late(spark, tmp_path):
     stored = read_change_table(spark, str(tmp_path / "table"))
     assert sorted(r["seq"] for r in stored.collect()) == [1, 2, 3, 4]
     assert read_change_table(spark, str(tmp_path / "nothing")).filter(F.col("seq") > 0).collect() == []
+
+
+def test_one_json_object_is_a_document_even_with_a_repeated_key(spark):
+    bodies = ['{"year":1},"end"', '{"year":1,"year":2}', '{"a":{"b":1,"b":2},"year":3}', '{"year":1}{}', '[{"year":1}]']
+    docs = spark.createDataFrame([(str(k), b) for k, b in enumerate(bodies)], "doc_id string, body string")
+    assert {r.doc_id: r.year for r in clean_documents(docs).collect()} == {"1": 2, "2": 3}
+    assert {r.doc_id: r.reason for r in document_rejects(docs).collect()} == dict.fromkeys("034", "not_json")
