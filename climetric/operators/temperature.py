@@ -31,7 +31,7 @@ def _field(fields: Column, position: int) -> Column:
 def classify_lines(lines: DataFrame, line_col: str = "line", min_value: float = 0.0) -> DataFrame:
     """Add parsed fields and a ``reason`` column (NULL for a kept line).
 
-    Output adds: region, country, state, city, month, year, reading, reason
+    Output adds: region, country, state, city, month, day, year, reading, reason
     and kept_reading (the reading of a kept line, else NULL).
     The steps are separate projections, each computing a field once; Catalyst
     does not merge a projection into the next when that would evaluate a
@@ -52,6 +52,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line", min_value: float =
     typed = raw.select(
         "*",
         strict_int(trim_control("_month_raw")).alias("month"),
+        strict_int(trim_control("_day_raw")).alias("day"),
         strict_int(trim_control("_year_raw")).alias("year"),
         parse_decimal("_reading_text").alias("reading"),
     )
@@ -66,7 +67,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line", min_value: float =
         .when(F.col("reading").isNull(), F.lit("reading"))
         .when(~(F.col("reading") >= F.lit(min_value)), F.lit("negative"))
     )
-    judged = typed.select(*lines.columns, "region", "country", "state", "city", "month", "year",
+    judged = typed.select(*lines.columns, "region", "country", "state", "city", "month", "day", "year",
                           "reading", reason.alias("reason"))
     return judged.withColumn(
         "kept_reading", F.when(F.col("reason").isNull(), F.col("reading")))

@@ -36,6 +36,9 @@ class WarehouseInputs:
     def energy_changes(self) -> DataFrame:
         return self.raw("energy_changes")
 
+    def energy_export_lines(self) -> DataFrame:
+        return self.raw("energy_export_lines")
+
     def policy_records(self) -> DataFrame:
         return self.raw("policy_records")
 

@@ -12,12 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from climetric.operators import energy as energy_ops
+from climetric.operators import energy_history, heat_waves
 from climetric.operators import policies as policy_ops
 from climetric.operators import temperature as temperature_ops
 from climetric.operators.disasters import disaster_details as details_of
 from climetric.operators.disasters import disaster_details_as_written as details_as_written_of
 from climetric.operators.materialize import materialize
-from climetric.plans import analyses, approx, models, pipelines, quality, reports
+from climetric.plans import analyses, approx, models, pipelines, quality, report_run, reports
 from climetric.plans.inputs import WarehouseInputs
 from climetric.plans.text_similarity import near_duplicate_pairs
 from climetric.sources.warehouse import Warehouse
@@ -200,6 +201,21 @@ def fossil_disaster_correlation(spark, source_dir):
         analyses.fossil_vs_disasters(w.energy(), details_of(w.star())))
 
 
+def heat_waves_by_city(spark, source_dir):
+    return heat_waves.heat_waves_by_city(WarehouseInputs(spark, source_dir).temperature_lines())
+
+
+def country_year_profile(spark, source_dir):
+    w = WarehouseInputs(spark, source_dir)
+    return reports.country_year_profile(w.temperature(), w.energy(), w.policies(), w.star())
+
+
+def run_warehouse_reports(spark, source_dir):
+    """Load the warehouse tables once, run the twelve analyses on them and store every result."""
+    wh = Warehouse.open(spark)
+    return report_run.store_reports(report_run.load_tables(WarehouseInputs(spark, source_dir), wh), wh)
+
+
 # ------------------------------------------------------------------- quality
 
 def temperature_line_rejects(spark, source_dir):
@@ -294,6 +310,18 @@ def current_energy_documents(spark, source_dir):
     return WarehouseInputs(spark, source_dir).energy()
 
 
+def energy_document_history(spark, source_dir):
+    """Every version of each energy document with the period in which it was valid."""
+    w = WarehouseInputs(spark, source_dir)
+    return energy_history.document_history(w.energy_docs(), w.energy_changes())
+
+
+def reconcile_energy_export(spark, source_dir):
+    """Documents in which the change feed's state and the later full export differ."""
+    w = WarehouseInputs(spark, source_dir)
+    return energy_history.export_differences(w.energy_docs(), w.energy_changes(), w.energy_export_lines())
+
+
 def find_energy_by_country_year(spark, source_dir, country: str = "Quelmora", year: int = 2010):
     """Current energy rows of one country and year (exact text match)."""
     energy = WarehouseInputs(spark, source_dir).energy()
@@ -319,6 +347,12 @@ def backfill_energy_documents(spark, source_dir):
     return energy_ops.clean_documents(docs)
 
 
+def bulk_load_energy_export(spark, source_dir):
+    """Load the store's full export into the energy table and account for every line."""
+    lines = WarehouseInputs(spark, source_dir).energy_export_lines()
+    return pipelines.load_energy_export(lines, Warehouse.open(spark))
+
+
 def preview_rows(spark, source_dir, n: int = 10):
     return WarehouseInputs(spark, source_dir).temperature_lines().limit(n)
 

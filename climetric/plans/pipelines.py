@@ -15,6 +15,7 @@ from climetric.operators import energy as energy_ops
 from climetric.operators.disasters import DisasterStar, disaster_details
 from climetric.plans import analyses
 from climetric.operators.energy import ENERGY_COLUMNS
+from climetric.operators.energy_exports import export_documents, exported_bodies, loaded_documents
 from climetric.operators.materialize import materialize
 from climetric.operators.policies import (
     POLICY_COLUMNS, policy_record_rejects, upsert_policies, valid_policy_records,
@@ -23,6 +24,7 @@ from climetric.operators.temperature import rejected_lines, yearly_temperature
 from climetric.sources.files import read_daily_temperature_files, read_document_snapshot, read_policy_csv
 from climetric.sources.jdbc import read_jdbc_table
 from climetric.sources.warehouse import Warehouse, write_temperature_csv
+from climetric.streaming import energy_feed
 
 TEMPERATURE_SCHEMA = StructType([
     StructField("region", StringType()), StructField("country", StringType()),
@@ -105,6 +107,44 @@ def load_energy(docs: DataFrame, changes: DataFrame, wh: Warehouse, table: str =
     return wh.publish_parquet(table, rows, partition_by=("year",))
 
 
+def publish_current_energy(documents: DataFrame, wh: Warehouse, table: str = "energy_current") -> DataFrame:
+    """Replace the table of current energy documents, one row each.
+
+    It is divided by year and sorted by country, so that a lookup opens one
+    year's files and skips those of other countries.
+    """
+    ordered = documents.repartitionByRange("year", "country").sortWithinPartitions("year", "country")
+    return wh.publish_parquet(table, ordered, partition_by=("year",)).select("doc_id", "rev", *ENERGY_COLUMNS)
+
+
+def load_energy_export(lines: DataFrame, wh: Warehouse) -> DataFrame:
+    """Replace the current energy documents by those of a full export; returns every line's outcome.
+
+    Skipped lines and their reasons stay in the table ``energy_export_rejects``.
+    """
+    outcomes = materialize(export_documents(lines))
+    publish_current_energy(loaded_documents(outcomes), wh)
+    found = outcomes.select("line_id", "doc_id", "outcome")
+    wh.publish_parquet("energy_export_rejects", found.filter(F.col("outcome") != "loaded"))
+    return found
+
+
+def reload_energy(lines: DataFrame, landing_dir: str, run_folder: str, wh: Warehouse) -> DataFrame:
+    """Replace the current energy documents by a full export's, brought up to date from the feed.
+
+    ``lines`` has the feed position of the export in ``as_of_seq``.  It is stored
+    with the exported documents before the landed changes after it are followed.
+    A stopped run goes on where it was if it gets the same ``run_folder``.
+    """
+    outcomes = export_documents(lines).select("line_id", "doc_id", "outcome")
+    wh.publish_parquet("energy_export_rejects", outcomes.filter(F.col("outcome") != "loaded"))
+    state = f"{run_folder}/state"
+    energy_feed.stream_current_energy_state(
+        wh.spark, exported_bodies(lines), landing_dir, state, f"{run_folder}/checkpoint",
+        start_after_seq=lines.agg(F.max("as_of_seq")).first()[0]).awaitTermination()
+    return publish_current_energy(energy_feed.read_current_energy_state(wh.spark, state), wh)
+
+
 VIEW_NAMES = {
     "harmonized_temperature": "temperature_h_ext_harm",
     "disaster_details": "vw_disaster_details",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from climetric.functions.regions import DISASTER, ENERGY, IPCC, harmonize_region
 from climetric.functions.rowmath import row_total
@@ -184,3 +184,35 @@ def disaster_warming_correlation(by_region: DataFrame) -> DataFrame:
 
 def fossil_disaster_correlation(fossil_vs: DataFrame) -> DataFrame:
     return pearson_by_region(fossil_vs, "total_fossil", "total_disasters")
+
+
+# ------------------------------------------------------------- all sources
+
+def country_year_profile(temperature: DataFrame, energy: DataFrame, policies: DataFrame,
+                         star: DisasterStar) -> DataFrame:
+    """Mean temperature, emissions, policies and disasters of each country and year that any source covers.
+
+    No source leads: each is reduced to a row per country and year, and these rows
+    are put together by one more aggregation instead of three outer joins.
+    Measures that no source row has are NULL, counts are 0.  Countries compare by
+    exact text; rows without a country or year are left out.
+    """
+    measures = {"avgtemperature": "double", "gas_emissions_ton": "double", "policy_count": "bigint",
+                "disaster_count": "bigint"}
+
+    def part(rows: DataFrame, country: str, measure: str, total: Column) -> DataFrame:
+        known = rows.filter((F.col(country) != "") & F.col("year").isNotNull())
+        return known.groupBy(F.col(country).alias("country"), "year").agg(total.alias("total")).select(
+            "country", "year", *[(F.col("total") if name == measure else F.lit(None)).cast(kind).alias(name)
+                                 for name, kind in measures.items()])
+
+    disasters = star.events.groupBy("countryid", "year").agg(F.count("*").alias("n")).join(
+        star.countries.select("countryid", "name"), "countryid")
+    parts = (part(temperature, "country", "avgtemperature", F.avg("avgtemperature"))
+             .unionByName(part(energy, "country", "gas_emissions_ton", F.sum("gas_emissions_ton")))
+             .unionByName(part(policies, "pays", "policy_count", F.count("*")))
+             .unionByName(part(disasters, "name", "disaster_count", F.sum("n"))))
+    return parts.groupBy("country", "year").agg(
+        F.max("avgtemperature").alias("avgtemperature"), F.max("gas_emissions_ton").alias("gas_emissions_ton"),
+        F.coalesce(F.max("policy_count"), F.lit(0)).alias("policy_count"),
+        F.coalesce(F.max("disaster_count"), F.lit(0)).alias("disaster_count"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = (
-    "temperature_lines", "energy_docs", "energy_changes", "policy_records",
+    "temperature_lines", "energy_docs", "energy_changes", "energy_export_lines", "policy_records",
     "disaster_events", "disaster_countries", "disaster_regions", "disaster_subgroups",
     "disaster_types", "disaster_subtypes", "continents",
 )
