@@ -120,32 +120,33 @@ def document_rejects(docs: DataFrame) -> DataFrame:
     return rows_where(classify_documents(docs), F.col("reason").isNotNull(), ["doc_id", "reason"])
 
 
-def current_bodies(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Current body per live doc_id after the snapshot and every feed change.
+def clean_current(latest: DataFrame) -> DataFrame:
+    """Cleaned documents from ``latest(doc_id, last_change, last_body)``: doc_id, rev (the body's _rev), energy columns.
+
+    The latest change decides whether a document is deleted; the body is the
+    latest that any change carried.
+    """
+    bodies = latest.filter(~F.col("last_change.deleted") & F.col("last_body").isNotNull()).select(
+        "doc_id", F.col("last_body.body").alias("body"))
+    parsed = with_document(bodies)
+    values = parsed.select("doc_id", json_string(F.col("doc"), "$._rev").alias("rev"),
+                           *energy_values(F.col("doc")),
+                           reject_reason(F.col("doc_id"), F.col("doc")).alias("reason"))
+    return rows_where(values, F.col("reason").isNull(), ["doc_id", "rev", *ENERGY_COLUMNS])
+
+
+def current_documents(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Cleaned current state after the snapshot and every feed change.
 
-    The latest change (highest seq) decides whether a document is deleted; the
-    body is that of the latest change carrying one, else the snapshot's.
     Replays and re-sends change nothing.  One hash aggregation on doc_id over
     the union of both inputs; ``max(struct)`` combines map-side.
     """
     events = snapshot.select(
         "doc_id", F.lit(-1).cast("bigint").alias("pos"), F.lit(False).alias("deleted"), "body"
     ).unionByName(changes.select("doc_id", F.col("seq").alias("pos"), "deleted", "body"))
-    latest = events.groupBy("doc_id").agg(
+    return clean_current(events.groupBy("doc_id").agg(
         F.max(F.struct("pos", "deleted")).alias("last_change"),
-        F.max(F.when(F.col("body").isNotNull(), F.struct("pos", "body"))).alias("last_body"),
-    )
-    return latest.filter(~F.col("last_change.deleted") & F.col("last_body").isNotNull()).select(
-        "doc_id", F.col("last_body.body").alias("body"))
-
-
-def current_documents(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Cleaned current state: doc_id, rev (the body's _rev) and the energy columns."""
-    bodies = with_document(current_bodies(snapshot, changes))
-    values = bodies.select("doc_id", json_string(F.col("doc"), "$._rev").alias("rev"),
-                           *energy_values(F.col("doc")),
-                           reject_reason(F.col("doc_id"), F.col("doc")).alias("reason"))
-    return rows_where(values, F.col("reason").isNull(), ["doc_id", "rev", *ENERGY_COLUMNS])
+        F.max(F.when(F.col("body").isNotNull(), F.struct("pos", "body"))).alias("last_body")))
 
 
 def applied_changes(changes: DataFrame) -> DataFrame:

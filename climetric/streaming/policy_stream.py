@@ -1,19 +1,10 @@
 """Apply policy records to the keyed policy table as they arrive.
 
-The keyed table is kept log-structured, so a micro-batch costs work in
-proportion to the batch, not to the table:
-
-* every batch quarantines its invalid records and writes its valid records,
-  reduced to one per key, as a delta ``deltas/batch_id=<n>``;
-* every ``compact_every`` batches the newest base snapshot and the deltas after
-  it are merged into a new base ``base/batch_id=<n>``.  A compaction reads only
-  versions older than the one it writes, so it never writes over what it reads;
-* the current table is the newest base plus the later deltas, resolved per key
-  by the highest record_no, so a record only replaces a stored row when it is
-  newer, and replays or out-of-order batches do not change the outcome.
-
-Each batch's output is tagged with its batch id and replaced on replay, and the
-feed position is committed by the checkpoint after the batch is written.
+Every batch quarantines its invalid records and merges its valid ones into a
+table divided by key hash.  A record replaces a stored one only if its record_no
+is higher, so replays and out-of-order batches don't change the outcome.  A
+batch rewrites only the buckets it touches, under its own batch id, and the feed
+position is committed by the checkpoint after the batch is written.
 """
 
 from __future__ import annotations
@@ -23,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from climetric.operators.keys import latest_by_key
-from climetric.operators.policies import POLICY_COLUMNS, POLICY_KEY, parse_policy_records
+from climetric.operators.policies import POLICY_COLUMNS, POLICY_KEY, parse_policy_records, valid_policy_records
 from climetric.operators.rows import rows_where
+from climetric.sources.bucketed import BucketedTable
 from climetric.streaming.sinks import write_batch_partitions
 
 RECORD_SCHEMA = StructType(
@@ -33,61 +25,23 @@ RECORD_SCHEMA = StructType(
                                               "policy_type", "sector", "bm25_score_first", "short_name")]
 )
 
-POLICY_TABLE_SCHEMA = ("record_no bigint, ipcc_region string, year int, index int, bm25_score_first double,"
-                       " policy_raw string, policy_type string, sector string, pays string")
-
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as missing:  # nothing published yet
-        if "PATH_NOT_FOUND" in str(missing):
-            return None
-        raise
+def _latest(records: DataFrame) -> DataFrame:
+    return latest_by_key(records, POLICY_KEY, "record_no").select("record_no", *POLICY_COLUMNS)
 
 
-def _newest_base(spark: SparkSession, table_path: str, before: int | None) -> tuple[DataFrame | None, int]:
-    """Rows and batch id of the newest committed base snapshot (below ``before``); (None, -1) if none."""
-    bases = _read_if_present(spark, f"{table_path}/base")
-    if bases is None:
-        return None, -1
-    if before is not None:
-        bases = bases.filter(F.col("batch_id") < before)
-    newest = bases.select(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None, -1
-    return bases.filter(F.col("batch_id") == newest).drop("batch_id"), newest
-
-
-def resolve_policies(spark: SparkSession, table_path: str, upto: int | None = None,
-                     base_before: int | None = None) -> DataFrame:
-    """Keyed rows (with record_no): newest base plus the later deltas, up to batch ``upto``."""
-    base, base_id = _newest_base(spark, table_path, base_before)
-    deltas = _read_if_present(spark, f"{table_path}/deltas")
-    parts = [] if base is None else [base.select("record_no", *POLICY_COLUMNS)]
-    if deltas is not None:
-        later = deltas.filter(F.col("batch_id") > base_id)
-        if upto is not None:
-            later = later.filter(F.col("batch_id") <= upto)
-        parts.append(later.select("record_no", *POLICY_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], POLICY_TABLE_SCHEMA)
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest_by_key(merged, POLICY_KEY, "record_no").select("record_no", *POLICY_COLUMNS)
+def policy_table(spark: SparkSession, table_path: str, buckets: int = 64) -> BucketedTable:
+    return BucketedTable(spark, f"{table_path}/policies", POLICY_KEY, _latest, buckets)
 
 
 def stream_policy_upserts(spark: SparkSession, landing_dir: str, table_path: str,
-                          checkpoint: str, compact_every: int = 8) -> StreamingQuery:
+                          checkpoint: str, buckets: int = 64) -> StreamingQuery:
+    table = policy_table(spark, table_path, buckets)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_policy_records(batch)
-        write_batch_partitions(rows_where(parsed, F.col("reason").isNotNull(), ["record_no", "reason"]),
-                               f"{table_path}/rejects", batch_id)
-        valid = rows_where(parsed, F.col("reason").isNull(), ["record_no", *POLICY_COLUMNS])
-        delta = latest_by_key(valid, POLICY_KEY, "record_no").select("record_no", *POLICY_COLUMNS)
-        write_batch_partitions(delta, f"{table_path}/deltas", batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compacted = resolve_policies(spark, table_path, upto=batch_id, base_before=batch_id)
-            write_batch_partitions(compacted, f"{table_path}/base", batch_id)
+        rejects = rows_where(parse_policy_records(batch), F.col("reason").isNotNull(), ["record_no", "reason"])
+        write_batch_partitions(rejects, f"{table_path}/rejects", batch_id)
+        table.upsert(valid_policy_records(batch), batch_id)
 
     return (spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
             .writeStream.foreachBatch(apply)
@@ -98,4 +52,7 @@ def stream_policy_upserts(spark: SparkSession, landing_dir: str, table_path: str
 
 def read_policy_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current keyed policy table."""
-    return resolve_policies(spark, table_path).select(*POLICY_COLUMNS)
+    stored = policy_table(spark, table_path).read()
+    if stored is None:
+        stored = valid_policy_records(spark.createDataFrame([], RECORD_SCHEMA))
+    return stored.select(*POLICY_COLUMNS)

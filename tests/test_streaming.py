@@ -7,8 +7,10 @@ import time
 import pytest
 
 from climetric.operators import energy as energy_ops
+from climetric.operators.keys import latest_by_key
 from climetric.operators.policies import current_policies
 from climetric.operators.temperature import yearly_temperature
+from climetric.sources.bucketed import BucketedTable
 from climetric.streaming import energy_feed, policy_stream, temperature_stream
 
 CHANGE_SCHEMA = "seq bigint, doc_id string, rev string, deleted boolean, body string, landed_at timestamp"
@@ -73,15 +75,14 @@ def test_follow_restart_and_replay(spark, scratch_dir):
     assert got == expected == [1, 2, 6]
 
 
-@pytest.mark.parametrize("compact_every", [8, 2])
-def test_current_state_stream_equals_batch(spark, scratch_dir, snapshot, compact_every):
+@pytest.mark.parametrize("buckets", [64, 1])
+def test_current_state_stream_equals_batch(spark, scratch_dir, snapshot, buckets):
     landing = f"{scratch_dir}/landing"
     base = time.time() - 1000
     for i, page in enumerate(change_pages()):
         land(spark, page, CHANGE_SCHEMA, landing, f"p{i}", base + i)
     energy_feed.stream_current_energy_state(spark, snapshot, landing, f"{scratch_dir}/state",
-                                            f"{scratch_dir}/ckpt", compact_every=compact_every).awaitTermination()
-    assert os.path.isdir(f"{scratch_dir}/state/base/batch_id=1") == (compact_every == 2)
+                                            f"{scratch_dir}/ckpt", buckets=buckets).awaitTermination()
     got = sorted(tuple(r) for r in energy_feed.read_current_energy_state(spark, f"{scratch_dir}/state").collect())
     every = spark.createDataFrame([r for p in change_pages() for r in p], CHANGE_SCHEMA)
     expected = sorted(tuple(r) for r in energy_ops.current_documents(snapshot, every).collect())
@@ -135,21 +136,23 @@ def test_temperature_stream_with_late_file(spark, scratch_dir):
     assert got == expected == [("Europe", "Alba", 2000, 55.0), ("Europe", "Alba", 2001, 40.0)]
 
 
-def test_policy_stream_compaction(spark, scratch_dir):
-    schema = ("record_no bigint, policy_index string, policy_raw string, policy_year string,"
-              " ipcc_region string, policy_type string, sector string, bm25_score_first string,"
-              " short_name string")
-    # Records made up for the test: five pages re-issuing two keys, compacted every two batches.
-    pages = [[(10 * p + i, str(i % 2), f"v{p}-{i}", "2001", "Europe", "Tax", "E", "1", "Alba") for i in range(3)]
-             for p in range(5)]
-    landing = f"{scratch_dir}/landing"
-    base = time.time() - 1000
-    for p, page in enumerate(pages):
-        land(spark, page, schema, landing, f"p{p}", base + p)
-    policy_stream.stream_policy_upserts(spark, landing, f"{scratch_dir}/t", f"{scratch_dir}/ckpt",
-                                        compact_every=2).awaitTermination()
-    assert os.path.isdir(f"{scratch_dir}/t/base/batch_id=3")
-    got = sorted(tuple(r) for r in policy_stream.read_policy_table(spark, f"{scratch_dir}/t").collect())
-    every = [row for page in pages for row in page]
-    expected = sorted(tuple(r) for r in current_policies(spark.createDataFrame(every, schema)).collect())
-    assert got == expected
+def test_upserts_rewrite_only_touched_buckets(spark, scratch_dir):
+    def latest(rows):
+        return latest_by_key(rows, ["k"], "n").select("k", "n")
+
+    table = BucketedTable(spark, f"{scratch_dir}/t", ["k"], latest, buckets=32)
+    assert table.read() is None and table.upsert(spark.range(0).selectExpr("id AS k", "id AS n"), 0) == []
+    assert len(table.upsert(spark.range(1000).selectExpr("id AS k", "0L AS n"), 0)) == 32
+    one = spark.createDataFrame([(7, 5)], "k bigint, n bigint")
+    late = spark.createDataFrame([(7, 3), (7, 4)], "k bigint, n bigint")
+    for version, rows in enumerate([one, late, late, one, late], 1):
+        (bucket,) = table.upsert(rows, version)
+    table.upsert(late, 5)                                                  # the last batch runs again
+    reopened = BucketedTable(spark, f"{scratch_dir}/t", ["k"], latest, buckets=8)
+    assert reopened.buckets == 32
+    rows = {r.k: r.n for r in reopened.read().collect()}
+    assert rows == dict.fromkeys(range(1000), 0) | {7: 5}
+    assert sorted(os.listdir(f"{scratch_dir}/t/bucket={bucket}-of-32")) == ["version=4", "version=5"]
+    rewritten = spark.read.parquet(f"{scratch_dir}/t/bucket={bucket}-of-32/version=5").count()
+    assert rewritten < 1000 / 8                                            # one of 32 buckets, for one change
+    assert {r.n for r in reopened.read(before=1).collect()} == {0}
