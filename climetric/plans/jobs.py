@@ -7,8 +7,6 @@ needs, runs one analysis or loading job, performs the job's side effects
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from climetric.operators import energy as energy_ops
@@ -323,8 +321,9 @@ def reconcile_energy_export(spark, source_dir):
 
 
 def find_energy_by_country_year(spark, source_dir, country: str = "Quelmora", year: int = 2010):
-    """Current energy rows of one country and year (exact text match)."""
-    energy = WarehouseInputs(spark, source_dir).energy()
+    """Current energy rows of one country and year (exact text match), from the stored table."""
+    w = WarehouseInputs(spark, source_dir)
+    energy = pipelines.stored_energy(w.energy_docs(), w.energy_changes(), Warehouse.open(spark))
     return energy.filter((F.col("country") == F.lit(country)) & (F.col("year") == F.lit(year)))
 
 
@@ -339,11 +338,9 @@ def backfill_energy_keep_zero(spark, source_dir):
 
 
 def backfill_energy_documents(spark, source_dir):
-    """Backfill the year-partitioned energy table; returns the loaded rows with doc_id."""
+    """Backfill the year-partitioned energy table; returns the snapshot's usable documents."""
     docs = WarehouseInputs(spark, source_dir).energy_docs()
-    wh = Warehouse.open(spark)
-    name = f"energy_backfill_{_run_suffix()}"
-    pipelines.backfill_energy(docs, wh, table=name)
+    pipelines.backfill_energy(docs, Warehouse.open(spark))
     return energy_ops.clean_documents(docs)
 
 
@@ -379,15 +376,10 @@ def replicate_disaster_tables(spark, source_dir):
 def backfill_then_follow_energy(spark, source_dir):
     """Snapshot plus the feed drained to its end, each (doc_id, rev) loaded once."""
     w = WarehouseInputs(spark, source_dir)
-    return pipelines.load_energy(w.energy_docs(), w.energy_changes(), Warehouse.open(spark),
-                                 table=f"energy_{_run_suffix()}").select(
+    return pipelines.load_energy(w.energy_docs(), w.energy_changes(), Warehouse.open(spark)).select(
         "doc_id", "rev", "seq", *energy_ops.ENERGY_COLUMNS)
 
 
 def refresh_warehouse(spark, source_dir):
     """Rebuild the warehouse, register the four views, and report each table's size."""
     return pipelines.refresh_warehouse(WarehouseInputs(spark, source_dir), Warehouse.open(spark))
-
-
-def _run_suffix() -> str:
-    return uuid.uuid4().hex[:8]

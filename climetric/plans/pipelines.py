@@ -32,7 +32,8 @@ TEMPERATURE_SCHEMA = StructType([
 ])
 
 ENERGY_SCHEMA = StructType(
-    [StructField("country", StringType()), StructField("region", StringType())]
+    [StructField("doc_id", StringType()), StructField("rev", StringType()), StructField("seq", LongType()),
+     StructField("country", StringType()), StructField("region", StringType())]
     + [StructField(c, DoubleType()) for c in ENERGY_COLUMNS[2:10]]
     + [StructField("population", LongType()), StructField("year", IntegerType())]
 )
@@ -77,10 +78,17 @@ def ingest_policies(records: DataFrame, wh: Warehouse, table: str = "policies",
 
 def backfill_energy(docs: DataFrame, wh: Warehouse, table: str = "energy",
                     keep_zero: bool = False) -> DataFrame:
-    """Snapshot documents -> year-partitioned energy table; skipped documents are reported."""
+    """Append snapshot documents to the year-partitioned energy table; skipped documents are reported.
+
+    The table is the one that ``load_energy`` replaces: a row for each loaded
+    revision, with the seq of its change (NULL from a snapshot).  Revisions that
+    it holds already are not added again, so a rerun changes nothing.
+    """
     wh.publish_parquet("energy_document_rejects", energy_ops.document_rejects(docs))
-    wh.create_partitioned(table, ENERGY_SCHEMA, "year")
-    wh.append_partitioned(table, energy_ops.clean_documents(docs, keep=(), keep_zero=keep_zero))
+    stored = wh.create_partitioned(table, ENERGY_SCHEMA, "year").select("doc_id", "rev")
+    rows = energy_ops.clean_documents(docs, keep=("doc_id", "rev"), keep_zero=keep_zero)
+    wh.append_partitioned(table, rows.withColumn("seq", F.lit(None).cast("bigint"))
+                          .join(materialize(stored), ["doc_id", "rev"], "left_anti"))
     return wh.spark.table(wh.table_name(table))
 
 
@@ -117,6 +125,19 @@ def publish_current_energy(documents: DataFrame, wh: Warehouse, table: str = "en
     return wh.publish_parquet(table, ordered, partition_by=("year",)).select("doc_id", "rev", *ENERGY_COLUMNS)
 
 
+def stored_energy(docs: DataFrame, changes: DataFrame, wh: Warehouse, table: str = "energy_current") -> DataFrame:
+    """The stored table of current documents, built again only if the files of its sources have changed."""
+    files = docs.select("_metadata").unionByName(changes.select("_metadata"))
+    source = files.select(F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+                          .alias("file")).distinct().agg(
+        F.count("*").alias("files"), F.sum(F.xxhash64("file").cast("decimal(38,0)")).alias("digest")).first()
+    mark = f"{source.files} files {source.digest}"
+    if wh.source_of(table) != mark:
+        publish_current_energy(energy_ops.current_documents(docs, changes), wh, table)
+        wh.mark_source(table, mark)
+    return wh.spark.table(wh.table_name(table)).select("doc_id", "rev", *ENERGY_COLUMNS)
+
+
 def load_energy_export(lines: DataFrame, wh: Warehouse) -> DataFrame:
     """Replace the current energy documents by those of a full export; returns every line's outcome.
 

@@ -16,7 +16,7 @@ from climetric.operators.disasters import DisasterStar, disaster_details
 from climetric.plans import analyses, reports
 from climetric.plans.inputs import WarehouseInputs
 from climetric.plans.pipelines import (
-    DISASTER_TABLES, ingest_policies, ingest_temperatures, publish_current_energy, replicate_tables,
+    DISASTER_TABLES, ingest_policies, ingest_temperatures, replicate_tables, stored_energy,
 )
 from climetric.sources.warehouse import Warehouse
 
@@ -63,7 +63,7 @@ def load_tables(inputs: WarehouseInputs, wh: Warehouse) -> StoredTables:
     """Clean every raw feed once and replace the warehouse's tables."""
     ingest_temperatures(inputs.temperature_lines(), wh)
     ingest_policies(inputs.policy_records(), wh)
-    publish_current_energy(inputs.energy(), wh)
+    stored_energy(inputs.energy_docs(), inputs.energy_changes(), wh)
     needed = [name for name in DISASTER_TABLES if name != "continents"]  # no analysis reads those
     replicate_tables({name: inputs.raw(name) for name in needed}, wh)
     return stored_tables(wh)

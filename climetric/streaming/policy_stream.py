@@ -30,12 +30,12 @@ def _latest(records: DataFrame) -> DataFrame:
     return latest_by_key(records, POLICY_KEY, "record_no").select("record_no", *POLICY_COLUMNS)
 
 
-def policy_table(spark: SparkSession, table_path: str, buckets: int = 64) -> BucketedTable:
+def policy_table(spark: SparkSession, table_path: str, buckets: int = 16) -> BucketedTable:
     return BucketedTable(spark, f"{table_path}/policies", POLICY_KEY, _latest, buckets)
 
 
 def stream_policy_upserts(spark: SparkSession, landing_dir: str, table_path: str,
-                          checkpoint: str, buckets: int = 64) -> StreamingQuery:
+                          checkpoint: str, buckets: int = 16) -> StreamingQuery:
     table = policy_table(spark, table_path, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

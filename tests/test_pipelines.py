@@ -2,7 +2,9 @@
 
 import os
 
+from climetric.operators.energy import clean_documents
 from climetric.plans import jobs, pipelines
+from climetric.sources.landing import read_landing_table
 from climetric.sources.warehouse import Warehouse
 
 VIEWS = ["temperature_h_ext_harm", "vw_disaster_details", "v_energy_variation_catastrophe",
@@ -46,3 +48,32 @@ def test_read_report_exports_a_view(spark, data_dir, scratch_dir):
     wh = Warehouse(spark, "reports", f"{scratch_dir}/wh")
     exported = read_report(spark, "temperature_h_ext_harm", export_to=wh)
     assert exported.count() == read_report(spark, "temperature_h_ext_harm").count() > 0
+
+
+def test_backfill_loads_the_shared_table_once(spark, data_dir, scratch_dir):
+    wh = Warehouse(spark, "backfills", f"{scratch_dir}/wh")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS backfills LOCATION '{scratch_dir}/wh'")
+    docs = read_landing_table(spark, f"{data_dir}/sf0.001", "energy_docs")
+    kept = clean_documents(docs).count()
+    assert [pipelines.backfill_energy(docs, wh).count() for _ in range(2)] == [kept, kept]
+    changes = read_landing_table(spark, f"{data_dir}/sf0.001", "energy_changes")
+    loaded = pipelines.load_energy(docs, changes, wh).count()
+    assert pipelines.backfill_energy(docs, wh).count() == loaded > kept        # the full load holds the snapshot
+    assert pipelines.backfill_energy(docs.limit(0), wh).count() == loaded
+
+
+def test_lookups_read_one_year_of_the_stored_table(spark, data_dir, scratch_dir):
+    from contextlib import redirect_stdout
+    from io import StringIO
+
+    source = f"{data_dir}/sf0.01"
+    found = jobs.find_energy_by_country_year(spark, source, "Quelmora", 2010)
+    plan = StringIO()
+    with redirect_stdout(plan):
+        found.explain()
+    assert "PartitionFilters: [isnotnull(year" in plan.getvalue() and "EqualTo(country,Quelmora)" in plan.getvalue()
+    files = spark.table("climate.energy_current").inputFiles()
+    jobs.find_energy_by_country_year(spark, source, "Quelmora", 2011)
+    assert spark.table("climate.energy_current").inputFiles() == files         # not built again
+    jobs.find_energy_by_country_year(spark, f"{data_dir}/sf0.001", "Quelmora", 2011)
+    assert spark.table("climate.energy_current").inputFiles() != files
