@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from climetric.operators.rows import rows_where
 from climetric.operators.temperature import aggregate_kept
 
 CITY = ("region", "country", "state", "city")
@@ -22,8 +23,9 @@ def heat_waves_by_city(lines: DataFrame, shortest: int = 3) -> DataFrame:
     the windows over a city stay small however many lines it sends.
     """
     parts = F.when(F.col("year") > 0, F.format_string("%04d-%02d-%02d", "year", "month", "day"))
-    daily = (aggregate_kept(lines, [*CITY, "year", "month", "day"], temperature=F.max)
-             .withColumn("date", parts.try_cast("date")).filter(F.col("date").isNotNull()))
+    dated = aggregate_kept(lines, [*CITY, "year", "month", "day"], temperature=F.max).withColumn(
+        "date", parts.try_cast("date"))
+    daily = rows_where(dated, F.col("date").isNotNull(), [*CITY, "date", "temperature"])
     city = Window.partitionBy(*CITY)
     rank = F.row_number().over(city.orderBy("temperature"))
     ranked = daily.withColumn("rank", rank).withColumn("dates", F.count("*").over(city))
