@@ -17,6 +17,7 @@ import bisect
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from climetric.operators.materialize import materialize
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 WORD_END = "</w>"
 WORDS_TOGETHER = 100
+MARKS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"  # not those that begin a special token or a word's ending
 ROWS_OF_PARTITION = 33  # monotonically_increasing_id() counts rows in its lower 33 bits
 
 
@@ -44,8 +46,13 @@ def _segment_ids(path: str) -> SegmentMemory:
                 for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
 
     def encode(segments: list[str]) -> list[bytes]:
-        """Plain words are encoded together and told apart by the tokens that end a word."""
-        words = [s for s in segments if s.isalpha()]
+        """Plain words are encoded together and told apart by the tokens that end a word.
+
+        The vocabulary cuts a word from the marks behind it, so these are encoded apart.
+        """
+        odd = [s for s in segments if not s.isalpha()]
+        parts = {s: (word, s[len(word):]) for s in odd if (word := s.rstrip(MARKS)).isalpha()}
+        words = list({word for word, _ in parts.values()}.union(s for s in segments if s.isalpha()))
         groups = [words[i:i + WORDS_TOGETHER] for i in range(0, len(words), WORDS_TOGETHER)]
         found: dict[str, bytes] = {}
         for group, encoded in zip(groups, tokenizer.encode_batch_fast(
@@ -55,9 +62,11 @@ def _segment_ids(path: str) -> SegmentMemory:
             if len(ends) == len(group):
                 own = ids.tobytes()
                 found.update((w, own[4 * a:4 * b]) for w, a, b in zip(group, [0, *ends], ends, strict=False))
-        rest = [s for s in segments if s not in found]
+        rest = {marks for _, marks in parts.values()}.union(s for s in odd if s not in parts)
+        rest = [*rest, *(w for w in words if w not in found)]
         found.update(zip(rest, singly(rest), strict=True))
-        return [found[s] for s in segments]
+        found.update((s, found[word] + found[marks]) for s, (word, marks) in parts.items())
+        return list(map(found.__getitem__, segments))
 
     return SegmentMemory(encode)
 
@@ -68,8 +77,12 @@ def text_ids(texts: list[str], path: str, end_id: int = 0) -> list[bytes]:
     # Lower-casing A-Z makes more segments alike, but could turn capitals into a special token.
     plain = (text if "<|" in text else text.encode("utf-8").lower().decode("utf-8") for text in texts)
     split = [text.replace("\n", " ").split(" ") for text in plain]
-    long = memory.learn(s for segments in split for s in segments)
-    return [b"".join([memory[s] if s in memory else long[s] for s in segments]) + end for segments in split]
+    long = memory.learn(set().union(*split))
+    ids_of = memory.__getitem__
+    if long:
+        def ids_of(segment: str) -> bytes:
+            return long[segment] if segment in long else memory[segment]
+    return [b"".join(map(ids_of, segments)) + end for segments in split]
 
 
 def cut_pieces(docs: DataFrame, length: int, path: str) -> DataFrame:
