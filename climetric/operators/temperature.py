@@ -86,7 +86,7 @@ def rejected_lines(lines: DataFrame, min_value: float = 0.0) -> DataFrame:
     return rows_where(classified, F.col("reason").isNotNull(), ["line_id", "file_name", "reason"])
 
 
-def aggregate_kept(lines: DataFrame, keys: list[str], min_value: float = 0.0, **aggs) -> DataFrame:
+def aggregate_kept(lines: DataFrame, keys: list[str | Column], min_value: float = 0.0, **aggs) -> DataFrame:
     """Aggregate the kept readings of ``lines`` per ``keys``.
 
     ``aggs`` maps output names to functions of the kept-reading column (NULL
@@ -113,3 +113,15 @@ def yearly_temperature(lines: DataFrame, min_value: float = 0.0) -> DataFrame:
     """
     return aggregate_kept(lines, ["region", "country", "year"], min_value,
                           avgtemperature=F.avg).select("region", "country", "year", "avgtemperature")
+
+
+def daily_temperature(lines: DataFrame, city: dict[str, Column], min_value: float = 0.0, **aggs) -> DataFrame:
+    """One row per city and calendar date: the ``city`` columns, date and ``aggs`` of the kept readings.
+
+    Readings whose month, day and year form no calendar date are left out.
+    """
+    keys = [column.alias(name) for name, column in city.items()]
+    text = F.when(F.col("year") > 0, F.format_string("%04d-%02d-%02d", "year", "month", "day"))
+    dated = aggregate_kept(lines, [*keys, "year", "month", "day"], min_value, **aggs).withColumn(
+        "date", text.try_cast("date"))
+    return rows_where(dated, F.col("date").isNotNull(), [*city, "date", *aggs])

@@ -18,6 +18,7 @@ from climetric.operators.disasters import disaster_details_as_written as details
 from climetric.operators.materialize import materialize
 from climetric.plans import analyses, approx, models, pipelines, quality, report_run, reports
 from climetric.plans.inputs import WarehouseInputs
+from climetric.plans.policy_search import search_policies
 from climetric.plans.text_similarity import near_duplicate_pairs
 from climetric.sources.warehouse import Warehouse
 
@@ -203,6 +204,24 @@ def heat_waves_by_city(spark, source_dir):
     return heat_waves.heat_waves_by_city(WarehouseInputs(spark, source_dir).temperature_lines())
 
 
+def temperature_records_by_region_year(spark, source_dir):
+    return heat_waves.temperature_records(WarehouseInputs(spark, source_dir).temperature_lines())
+
+
+def fill_energy_gaps(spark, source_dir):
+    return reports.fill_energy_gaps(WarehouseInputs(spark, source_dir).energy())
+
+
+def policy_effect_against_control(spark, source_dir):
+    w = WarehouseInputs(spark, source_dir)
+    return reports.policy_effect_against_control(w.policies(), w.energy())
+
+
+def search_policy_texts(spark, source_dir, search: str = "flood early warning", k: int = 20):
+    """The policies whose texts match ``search`` best."""
+    return search_policies(WarehouseInputs(spark, source_dir).policies(with_text=True), search, k)
+
+
 def country_year_profile(spark, source_dir):
     w = WarehouseInputs(spark, source_dir)
     return reports.country_year_profile(w.temperature(), w.energy(), w.policies(), w.star())

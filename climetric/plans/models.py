@@ -38,15 +38,14 @@ TWH_PER_OIL_M3 = 9.8e-6
 def energy_mix_shares(energy: DataFrame, recent_years: int = 5) -> DataFrame:
     """Per country, renewable / fossil / nuclear shares of energy over its recent years.
 
-    Recent years are the last ``recent_years`` years of the table.  Fossil
-    quantities are converted to TWh with the factors above; missing measures
-    add nothing.
+    Recent years are the last ``recent_years`` in which the country has
+    documents, so that one wrong year doesn't leave a country without any.
+    Fossil quantities are converted to TWh with the factors above; missing
+    measures add nothing.
     """
     rows = energy.filter(F.col("country").isNotNull() & F.col("year").isNotNull())
-    last_year = rows.select(F.max("year")).first()[0]
-    if last_year is None:
-        last_year = 0
-    recent = rows.filter(F.col("year") > last_year - recent_years)
+    latest_first = Window.partitionBy("country").orderBy(F.desc("year"))
+    recent = rows.withColumn("age", F.dense_rank().over(latest_first)).filter(F.col("age") <= recent_years)
 
     def total(*cols):
         return sum(F.coalesce(F.col(c), F.lit(0.0)) * factor for c, factor in cols)
@@ -77,9 +76,8 @@ def energy_mix_clusters(energy: DataFrame, k: int = 4, recent_years: int = 5, se
 # --------------------------------------------------------- policy type model
 
 def policy_type_labels(policies: DataFrame) -> DataFrame:
-    """Policies with a normalised type label (case and surrounding spaces ignored)."""
-    return (policies.withColumn("label_text", F.lower(F.trim("policy_type")))
-            .filter(F.col("label_text") != ""))
+    """Policies with a normalised type label (case and surrounding spaces ignored; NULL without a type)."""
+    return policies.withColumn("label_text", F.nullif(F.lower(F.trim("policy_type")), F.lit("")))
 
 
 def fold_of(folds: int) -> F.Column:
@@ -92,7 +90,8 @@ def policy_type_classifier(policies: DataFrame, folds: int = 5, num_features: in
 
     Policies are split into ``folds`` folds by key hash; for each fold a naive
     Bayes model is trained on the other folds and labels that fold, so every
-    record gets an out-of-sample prediction and none is left out.  Text
+    record gets an out-of-sample prediction and none is left out.  Policies
+    without a type train no model, but are labelled like the others.  Text
     features (tokens, hashed term frequencies, inverse document frequencies)
     carry no labels and are computed once for all records.
     Returns ipcc_region, year, index, policy_type (normalised), predicted_type,
@@ -104,14 +103,14 @@ def policy_type_classifier(policies: DataFrame, folds: int = 5, num_features: in
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
-    ]).fit(labelled)
+    ]).fit(labelled.filter(F.col("label_text").isNotNull()))
     prepared = materialize(features.transform(labelled).select(
         "ipcc_region", "year", "index", "label_text", "fold", "features", "label"))
     labels = features.stages[3].labels
     scored = None
     for fold in range(folds):
         model = NaiveBayes(smoothing=1.0, featuresCol="features", labelCol="label").fit(
-            prepared.filter(F.col("fold") != fold))
+            prepared.filter((F.col("fold") != fold) & F.col("label_text").isNotNull()))
         part = model.transform(prepared.filter(F.col("fold") == fold))
         scored = part if scored is None else scored.unionByName(part)
     named = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels).transform(scored)

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from climetric.functions.regions import DISASTER, ENERGY, IPCC, harmonize_region
 from climetric.functions.rowmath import row_total
+from climetric.functions.text import normalize_name
 from climetric.operators.disasters import DisasterStar, with_continent
+from climetric.operators.materialize import materialize
 from climetric.operators.temperature import aggregate_kept
 from climetric.operators.temporal import with_previous_value, with_previous_year
 from climetric.plans.analyses import FOSSIL, RENEWABLE, harmonized_temperature
@@ -216,3 +218,60 @@ def country_year_profile(temperature: DataFrame, energy: DataFrame, policies: Da
         F.max("avgtemperature").alias("avgtemperature"), F.max("gas_emissions_ton").alias("gas_emissions_ton"),
         F.coalesce(F.max("policy_count"), F.lit(0)).alias("policy_count"),
         F.coalesce(F.max("disaster_count"), F.lit(0)).alias("disaster_count"))
+
+
+# ------------------------------------------------------------ gaps and effects
+
+SERIES = ("hydro_twh", "solar_twh", "wind_twh", "coal_ton", "gas_m3", "oil_m3", "nuclear_twh",
+          "gas_emissions_ton", "population")
+
+
+def fill_energy_gaps(energy: DataFrame, first: int = 1990, last: int = 2024) -> DataFrame:
+    """Each country's yearly series of every measure, without gaps between its first and last known year.
+
+    A known value is the mean of the country's documents of that year.  A missing
+    one lies on the straight line between the known years around it.  Countries
+    compare trimmed and in lower case.
+    """
+    rows = energy.filter(F.col("year").between(first, last)).select(
+        normalize_name("country").alias("country"), "year", *[F.col(c).cast("double") for c in SERIES])
+    known = (rows.filter(F.col("country") != "").unpivot(["country", "year"], list(SERIES), "measure", "value")
+             .groupBy("country", "measure", "year").agg(F.avg("value").alias("value"))
+             .filter(F.col("value").isNotNull()))
+    series = Window.partitionBy("country", "measure").orderBy("year")
+    spans = known.withColumns({"next_year": F.lead("year").over(series), "next_value": F.lead("value").over(series)})
+    years = F.explode(F.sequence("year", F.coalesce(F.col("next_year") - 1, "year")))
+    step = (F.col("next_value") - F.col("value")) / (F.col("next_year") - F.col("known_year"))
+    estimated = F.col("year") > F.col("known_year")
+    return spans.withColumn("known_year", F.col("year")).withColumn("year", years).select(
+        "country", "measure", "year",
+        F.when(estimated, F.col("value") + step * (F.col("year") - F.col("known_year"))).otherwise(F.col("value"))
+        .alias("value"), estimated.alias("estimated"))
+
+
+def policy_effect_against_control(policies: DataFrame, energy: DataFrame, horizon: int = 5) -> DataFrame:
+    """How emissions per person develop after a policy, against countries without one of its type that year.
+
+    A country's change for a year is that of its emissions per person over the
+    next ``horizon`` years.  An adopter's effect is its change less the median
+    change of the countries that adopted no such policy in that year; without
+    such countries it has none.  Returns cases and medians per policy type.
+    """
+    both = energy.filter(F.col("gas_emissions_ton").isNotNull() & F.col("population").isNotNull())
+    sums = both.groupBy(normalize_name("country").alias("country"), "year").agg(
+        F.sum("gas_emissions_ton").alias("emissions"), F.sum("population").alias("people"))
+    rates = materialize(sums.filter((F.col("country") != "") & (F.col("emissions") > 0) & (F.col("people") > 0))
+                        .select("country", "year", (F.col("emissions") / F.col("people")).alias("rate")))
+    later = rates.select("country", (F.col("year").cast("bigint") - horizon).alias("year"), F.col("rate").alias("later"))
+    changes = materialize(rates.join(later, ["country", "year"]).select(
+        "country", "year", (F.col("later") / F.col("rate") - 1).alias("change")))
+    adopted = materialize(
+        policies.select(normalize_name("pays").alias("country"), "year", normalize_name("policy_type").alias("policy_type"))
+        .filter((F.col("country") != "") & (F.col("policy_type") != "")).distinct())
+    cases = adopted.join(changes, ["country", "year"])
+    others = (cases.select("year", "policy_type").distinct().join(changes, "year")
+              .join(adopted, ["country", "year", "policy_type"], "left_anti"))
+    usual = others.groupBy("year", "policy_type").agg(F.median("change").alias("usual"))
+    return cases.join(usual, ["year", "policy_type"]).groupBy("policy_type").agg(
+        F.count("*").alias("cases"), F.median("change").alias("median_change"),
+        F.median(F.col("change") - F.col("usual")).alias("median_effect"))

@@ -36,11 +36,31 @@ def test_policy_type_classifier_learns_signal(spark):
 
 def test_policy_type_classifier_labels_every_record(spark, data_dir):
     scored = jobs.policy_type_classifier(spark, f"{data_dir}/sf0.01").collect()
-    policies = jobs.ingest_policy_records(spark, f"{data_dir}/sf0.01").filter("trim(policy_type) != ''")
+    policies = jobs.ingest_policy_records(spark, f"{data_dir}/sf0.01")
     assert len(scored) == policies.count()
     assert all(r.predicted_type is not None for r in scored)
 
 
+def test_policies_without_a_type_are_labelled(spark):
+    # Policy texts made up for the test.
+    rows = [("Europe", 2000, i, 1.0, "levy" if i % 2 else "grant", "" if i > 90 else ("Tax" if i % 2 else "Subsidy"), "", "")
+            for i in range(100)]
+    policies = spark.createDataFrame(rows, "ipcc_region string, year int, index int, bm25_score_first double,"
+                                           " policy_raw string, policy_type string, sector string, pays string")
+    untyped = [r for r in models.policy_type_classifier(policies).collect() if r.policy_type is None]
+    assert len(untyped) == 9 and all(r.correct is None for r in untyped)
+    assert {(r["index"] % 2, r.predicted_type) for r in untyped} == {(0, "subsidy"), (1, "tax")}
+
+
+def test_one_wrong_year_hides_no_country(spark):
+    rows = [("Alba", 2000 + y, 1.0 if y > 4 else 9.0) for y in range(10)] + [("Brit", 9999, 2.0), ("Corr", 1990, None)]
+    energy = spark.createDataFrame(rows, "country string, year int, hydro_twh double").selectExpr(
+        "*", *[f"CAST(1 AS DOUBLE) AS {c}" for c in ("solar_twh", "wind_twh", "nuclear_twh")],
+        *[f"CAST(NULL AS DOUBLE) AS {c}" for c in ("coal_ton", "gas_m3", "oil_m3")])
+    shares = {r.country: r.renewable_share for r in models.energy_mix_shares(energy).collect()}
+    assert shares == {"Alba": pytest.approx(3 / 4), "Brit": pytest.approx(4 / 5), "Corr": pytest.approx(2 / 3)}
+
+
 def test_forecast_is_least_squares(spark):
     rng = np.random.default_rng(3)
     by_region, fossil = [], []
