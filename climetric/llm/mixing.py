@@ -129,9 +129,17 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float],
             .select("doc_id", "n_tokens", *kinds, "rate", F.floor(F.col("rate") + share).cast("int").alias("copies")))
 
 
-def mix_documents(docs: DataFrame, labels: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """The documents, each as often as its rate says; columns stay as they are."""
-    changed = (mixing_rates(docs, labels, weights).filter(F.col("copies") != 1)
+def mix_documents(docs: DataFrame, labels: DataFrame, weights: dict[str, float],
+                  most_copies: int | None = None) -> DataFrame:
+    """The documents, each as often as its rate says; columns stay as they are.
+
+    ``most_copies`` limits how often a document may come: 1 brings no copies into
+    a table that was freed of them, at the price of missing the targets by as much.
+    """
+    rates = mixing_rates(docs, labels, weights)
+    if most_copies is not None:
+        rates = rates.withColumn("copies", F.least("copies", F.lit(most_copies)))
+    changed = (rates.filter(F.col("copies") != 1)
                .select(F.col("doc_id").alias("mixed_id"), F.col("copies").alias("mixed_copies")))
     return (docs.join(changed, F.col("doc_id") == F.col("mixed_id"), "left")
             .withColumn("mixed_copies", F.explode(F.array_repeat(F.lit(1), F.coalesce("mixed_copies", F.lit(1)))))

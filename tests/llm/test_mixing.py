@@ -51,6 +51,14 @@ def test_mixing_keeps_plain_documents_only(corpus):
         r["doc_id"] for r in docs.collect() if r["kind"] == "plain")
 
 
+def test_copies_can_be_limited(corpus):
+    docs, labels = corpus
+    weights = {"plain": 0.4, "poor": 0.55, "toxic": 0.05}                # poor text is scarce, so it comes repeatedly
+    ids = [r["doc_id"] for r in mix_documents(docs, labels, weights).collect()]
+    once = [r["doc_id"] for r in mix_documents(docs, labels, weights, most_copies=1).collect()]
+    assert len(set(ids)) < len(ids) and sorted(once) == sorted(set(ids))
+
+
 def test_empty_tables(corpus):
     docs, labels = corpus
     weights = {"plain": 0.7, "poor": 0.25, "toxic": 0.05}
