@@ -41,8 +41,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents at the rates that leave plain text only: toxic and poor ones go."""
-    return mix_documents(docs, read_landing_table(spark, sf_dir, "labels"), {"plain": 1.0, "poor": 0.0, "toxic": 0.0})
+    """Documents at the rates that leave plain text only: toxic and poor ones go, and none comes twice."""
+    return mix_documents(docs, read_landing_table(spark, sf_dir, "labels"), {"plain": 1.0, "poor": 0.0, "toxic": 0.0},
+                         most_copies=1)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
