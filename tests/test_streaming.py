@@ -12,6 +12,7 @@ from climetric.operators.policies import current_policies
 from climetric.operators.temperature import yearly_temperature
 from climetric.sources.bucketed import BucketedTable
 from climetric.streaming import energy_feed, policy_stream, temperature_stream
+from climetric.streaming.sinks import STATE_PARTS
 
 CHANGE_SCHEMA = "seq bigint, doc_id string, rev string, deleted boolean, body string, landed_at timestamp"
 
@@ -75,6 +76,24 @@ def test_follow_restart_and_replay(spark, scratch_dir):
     assert got == expected == [1, 2, 6]
 
 
+def batches(checkpoint):
+    return sum(n.isdigit() for n in os.listdir(f"{checkpoint}/commits"))
+
+
+def test_state_is_divided_into_few_parts(spark, scratch_dir):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    land(spark, change_pages()[0], CHANGE_SCHEMA, f"{scratch_dir}/landing", "p0", time.time() - 1000)
+    spark.conf.set(name, "40")
+    try:
+        energy_feed.follow_energy_changes(spark, f"{scratch_dir}/landing", f"{scratch_dir}/t",
+                                          f"{scratch_dir}/ckpt").awaitTermination()
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    assert len([n for n in os.listdir(f"{scratch_dir}/ckpt/state/0") if n.isdigit()]) == STATE_PARTS
+
+
 @pytest.mark.parametrize("buckets", [64, 1])
 def test_current_state_stream_equals_batch(spark, scratch_dir, snapshot, buckets):
     landing = f"{scratch_dir}/landing"
@@ -90,13 +109,15 @@ def test_current_state_stream_equals_batch(spark, scratch_dir, snapshot, buckets
     assert {r[0] for r in got} == {"b", "e"}
 
 
-def test_backfill_then_follow_loads_each_revision_once(spark, scratch_dir, snapshot):
+@pytest.mark.parametrize("pages", [{"pages_per_batch": 1}, {}])
+def test_backfill_then_follow_loads_each_revision_once(spark, scratch_dir, snapshot, pages):
     landing = f"{scratch_dir}/landing"
     base = time.time() - 1000
     for i, page in enumerate(change_pages()):
         land(spark, page, CHANGE_SCHEMA, landing, f"p{i}", base + i)
     energy_feed.backfill_then_follow_energy(spark, snapshot, landing, f"{scratch_dir}/t",
-                                            f"{scratch_dir}/ckpt").awaitTermination()
+                                            f"{scratch_dir}/ckpt", **pages).awaitTermination()
+    assert batches(f"{scratch_dir}/ckpt") == (3 if pages else 1)
     got = sorted((r.doc_id, r.rev, r.seq) for r in energy_feed.read_energy_table(spark, f"{scratch_dir}/t").collect())
     assert got == [("a", "1-a", None), ("a", "2-a", 1), ("b", "1-b", 2), ("c", "1-c", None), ("e", "1-e", None)]
 
