@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from climetric.operators.energy import ENERGY_COLUMNS, energy_values, reject_reason
 from climetric.sources.files import parse_change_pages
-from climetric.streaming.sinks import batch_writer
+from climetric.streaming.energy_feed import BACKLOG_PAGES
+from climetric.streaming.sinks import batch_writer, start_stateful
 
 LOADED = "loaded"
 
@@ -35,20 +36,21 @@ def change_outcomes(changes: DataFrame) -> DataFrame:
 
 
 def follow_change_pages(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
-                        available_now: bool = True, processing_time: str = "5 seconds") -> StreamingQuery:
-    """Write the outcome of every change that lands in ``landing_dir``, a page per batch.
+                        available_now: bool = True, processing_time: str = "5 seconds",
+                        pages_per_batch: int = BACKLOG_PAGES) -> StreamingQuery:
+    """Write the outcome of every change that lands in ``landing_dir``, up to ``pages_per_batch`` pages at a time.
 
-    The position in the feed is saved when a page is written; after a stop, an
-    unfinished page is written again in its own place.  A damaged page ends the
+    The position in the feed is saved when a batch of pages is written; after a
+    stop, an unfinished batch is written again in its own place.  A damaged page ends the
     query before its position is saved, so that it can be delivered again.
     """
-    pages = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", 1).text(landing_dir))
+    pages = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", pages_per_batch).text(landing_dir))
     changes = parse_change_pages(pages).dropDuplicates(["seq"])
     writer = (changes.writeStream
               .foreachBatch(batch_writer(change_outcomes, table_path, ("outcome", "year")))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_stateful(changes, writer)
 
 
 def read_change_log(spark: SparkSession, table_path: str) -> DataFrame:
