@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from climetric.operators.keys import latest_by_key
 from climetric.operators.temperature import aggregate_kept
-from climetric.streaming.sinks import batch_writer
+from climetric.streaming.sinks import batch_writer, start_stateful
 
 LINE_SCHEMA = StructType([
     StructField("line_id", LongType()), StructField("file_name", StringType()),
@@ -31,14 +31,14 @@ def running_totals(lines: DataFrame) -> DataFrame:
 
 
 def stream_temperature_yearly_means(spark: SparkSession, landing_dir: str, table_path: str,
-                                    checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+                                    checkpoint: str, files_per_batch: int = 100) -> StreamingQuery:
+    """Add landed files to the running means, up to ``files_per_batch`` of a backlog at a time."""
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(
         landing_dir)
-    return (running_totals(lines).writeStream.outputMode("update")
-            .foreachBatch(batch_writer(lambda b: b, table_path))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
+    return start_stateful(lines, running_totals(lines).writeStream.outputMode("update")
+                          .foreachBatch(batch_writer(lambda b: b, table_path))
+                          .option("checkpointLocation", checkpoint)
+                          .trigger(availableNow=True))
 
 
 def read_yearly_means(spark: SparkSession, table_path: str) -> DataFrame:

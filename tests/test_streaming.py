@@ -141,7 +141,8 @@ def test_policy_stream_out_of_order(spark, scratch_dir):
     assert ("Europe", 2001, 1, 2.5, "new", "Subsidy", "E", "Alba") in got
 
 
-def test_temperature_stream_with_late_file(spark, scratch_dir):
+@pytest.mark.parametrize("files", [{"files_per_batch": 1}, {}])
+def test_temperature_stream_with_late_file(spark, scratch_dir, files):
     schema = "line_id bigint, file_name string, line string"
     first = [(1, "a.csv", "Region,Country,State,City,Month,Day,Year,AvgTemperature"),
              (2, "a.csv", "Europe,Alba,,A,1,1,2000,50"), (3, "a.csv", "Europe,Alba,,A,1,1,2001,40")]
@@ -151,7 +152,8 @@ def test_temperature_stream_with_late_file(spark, scratch_dir):
     land(spark, first, schema, landing, "p0", base)
     land(spark, late, schema, landing, "p1", base + 1)
     temperature_stream.stream_temperature_yearly_means(
-        spark, landing, f"{scratch_dir}/t", f"{scratch_dir}/ckpt").awaitTermination()
+        spark, landing, f"{scratch_dir}/t", f"{scratch_dir}/ckpt", **files).awaitTermination()
+    assert batches(f"{scratch_dir}/ckpt") == (2 if files else 1)
     got = sorted(tuple(r) for r in temperature_stream.read_yearly_means(spark, f"{scratch_dir}/t").collect())
     expected = sorted(tuple(r) for r in yearly_temperature(spark.createDataFrame(first + late, schema)).collect())
     assert got == expected == [("Europe", "Alba", 2000, 55.0), ("Europe", "Alba", 2001, 40.0)]
