@@ -95,13 +95,15 @@ def test_state_is_divided_into_few_parts(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("buckets", [64, 1])
-def test_current_state_stream_equals_batch(spark, scratch_dir, snapshot, buckets):
+@pytest.mark.parametrize("pages", [{"pages_per_batch": 1}, {}])
+def test_current_state_stream_equals_batch(spark, scratch_dir, snapshot, buckets, pages):
     landing = f"{scratch_dir}/landing"
     base = time.time() - 1000
     for i, page in enumerate(change_pages()):
         land(spark, page, CHANGE_SCHEMA, landing, f"p{i}", base + i)
     energy_feed.stream_current_energy_state(spark, snapshot, landing, f"{scratch_dir}/state",
-                                            f"{scratch_dir}/ckpt", buckets=buckets).awaitTermination()
+                                            f"{scratch_dir}/ckpt", buckets=buckets, **pages).awaitTermination()
+    assert batches(f"{scratch_dir}/ckpt") == (3 if pages else 1)
     got = sorted(tuple(r) for r in energy_feed.read_current_energy_state(spark, f"{scratch_dir}/state").collect())
     every = spark.createDataFrame([r for p in change_pages() for r in p], CHANGE_SCHEMA)
     expected = sorted(tuple(r) for r in energy_ops.current_documents(snapshot, every).collect())
