@@ -9,7 +9,7 @@ number of distinct keys rather than to the number of pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from climetric.functions.regions import ENERGY, IPCC, TEMPERATURE, harmonize_region
 from climetric.functions.rowmath import row_greatest, row_least, row_total
@@ -124,42 +124,72 @@ def policy_counts_with_temperature(policies: DataFrame, temperature: DataFrame)
     )
 
 
-def warming_vs_disasters_full(temperature: DataFrame, star: DisasterStar) -> DataFrame:
-    """Every group of: region warming (t1 minus any same-region t2 of year - 1) against disasters.
-
-    Pairs are formed across countries.  Both temperature sides are counted per
-    (region, year, value) and disasters per output key before joining, so the
-    result equals the row-level statement with counts multiplied.
-    """
+def _warming_sides(temperature: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counted temperatures ``a1`` of each region and year, and ``a2`` of the year before."""
     t1 = temperature.groupBy("region", "year", F.col("avgtemperature").alias("a1")).agg(
         F.count("*").alias("m1"))
     t2 = temperature.groupBy("region", (F.col("year").cast("bigint") + 1).alias("year"),
                              F.col("avgtemperature").alias("a2")).agg(F.count("*").alias("m2"))
-    pairs = t1.join(t2, ["region", "year"], "left").select(
-        "region", "year", "a1", "a2",
+    return t1, t2
+
+
+def _warming_pairs(t1: DataFrame, t2: DataFrame) -> DataFrame:
+    return t1.join(t2, ["region", "year"], "left").select(
+        "region", "year", (F.col("a1") - F.col("a2")).alias("temp_increase"),
         (F.col("m1") * F.coalesce(F.col("m2"), F.lit(1))).alias("m"))
-    disasters = (
+
+
+def _named_disasters(star: DisasterStar) -> DataFrame:
+    """Disasters per region, year, event name, subgroup, type and subtype."""
+    return (
         star.resolve({"region": "region"}, how="inner")
         .transform(lambda d: star.resolve(
             {"subgroup": "subgroup", "type": "type", "subtype": "subtype"}, how="left", events=d))
         .groupBy("region", "year", "eventname", "subgroup", "type", "subtype")
         .agg(F.count("disasterid").alias("cnt"))
     )
+
+
+def _warming_with_disasters(pairs: DataFrame, disasters: DataFrame) -> DataFrame:
     return pairs.join(disasters, ["region", "year"], "left").select(
-        "region", "year",
-        (F.col("a1") - F.col("a2")).alias("temp_increase"),
-        "eventname", "subgroup", "type", "subtype",
+        "region", "year", "temp_increase", "eventname", "subgroup", "type", "subtype",
         (F.col("m") * F.coalesce(F.col("cnt"), F.lit(0))).cast("bigint").alias("disaster_count"),
     )
 
 
+def warming_vs_disasters_full(temperature: DataFrame, star: DisasterStar) -> DataFrame:
+    """Every group of: region warming (t1 minus any same-region t2 of year - 1) against disasters.
+
+    Pairs are formed across countries.  Both temperature sides are counted per
+    (region, year, value) and disasters per output key before joining, so the
+    result equals the row-level statement with counts multiplied.
+    """
+    return _warming_with_disasters(_warming_pairs(*_warming_sides(temperature)), _named_disasters(star))
+
+
 WARMING_ORDER = ("region", "year", "temp_increase", "eventname", "subgroup", "type", "subtype",
                  "disaster_count")
 
 
 def warming_vs_disasters(temperature: DataFrame, star: DisasterStar, limit: int = 50) -> DataFrame:
-    """First ``limit`` rows of the full result, all columns ascending, NULLs first."""
-    return warming_vs_disasters_full(temperature, star).orderBy(*WARMING_ORDER).limit(limit)
+    """First ``limit`` rows of the full result, all columns ascending, NULLs first.
+
+    They are found without the full result: of each region and year, only
+    temperatures, pairs and disasters are joined that fewer than ``limit``
+    others come before.  Ties stay, so the rows are the same.
+    """
+    def first(rows: DataFrame, *order: Column | str) -> DataFrame:
+        place = F.rank().over(Window.partitionBy("region", "year").orderBy(*order))
+        return rows.withColumn("place", place).filter(F.col("place") <= limit).drop("place")
+
+    t1, t2 = _warming_sides(temperature)
+    lowest = t1.groupBy("region", "year").agg(F.min("a1").alias("lowest"))
+    highest = t2.groupBy("region", "year").agg(F.max("a2").alias("highest"))
+    t1 = first(t1.join(highest, ["region", "year"], "left"), F.col("a1") - F.col("highest"))
+    t2 = first(t2.join(lowest, ["region", "year"]), F.col("lowest") - F.col("a2"))
+    pairs = first(_warming_pairs(t1, t2), "temp_increase")
+    disasters = first(_named_disasters(star), "eventname", "subgroup", "type", "subtype")
+    return _warming_with_disasters(pairs, disasters).orderBy(*WARMING_ORDER).limit(limit)
 
 
 def first_policy_years(policies: DataFrame) -> DataFrame:

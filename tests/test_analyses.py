@@ -126,3 +126,27 @@ def test_policy_effect_on_energy(warehouse):
     _, policies, energy, _ = warehouse
     assert rows(analyses.policy_effect_on_energy(energy, policies)) == [
         ("Europe", 2001, 1, -10.0, 5.0), ("Europe", 2002, None, -10.0, None)]
+
+
+def test_first_warming_rows_take_few_pairs(spark, warehouse, monkeypatch):
+    """Many countries and disasters, made up for the test with values that tie."""
+    star = warehouse[3]
+    temperature = spark.range(600).selectExpr(
+        "IF(id % 2 = 0, 'Europe', 'Asia') AS region", "concat('c', id) AS country",
+        "CAST(2000 + id % 3 AS int) AS year", "CAST(id * 37 % 41 AS double) / 8 AS avgtemperature")
+    events = spark.range(900).selectExpr(
+        "id AS disasterid", "CAST(2000 + id % 3 AS int) AS year", "IF(id % 5 = 0, NULL, concat('e', id % 70)) AS eventname",
+        "1L AS countryid", "8 AS regionid", "4 AS disastersubgroupid", "1 AS disastertypeid", "1 AS disastersubtypeid")
+    star = DisasterStar(events=events, countries=star.countries, subgroups=star.subgroups, types=star.types,
+                        subtypes=star.subtypes, regions=spark.createDataFrame([(8, "Europe")], "regionid int, name string"))
+    expected = analyses.warming_vs_disasters_full(temperature, star).orderBy(*analyses.WARMING_ORDER)
+    join, joined = analyses._warming_with_disasters, []
+
+    def counted(pairs, disasters):
+        joined.append(pairs.filter("temp_increase IS NOT NULL").groupBy("region", "year").count().agg({"count": "max"}).first()[0])
+        return join(pairs, disasters)
+
+    monkeypatch.setattr(analyses, "_warming_with_disasters", counted)
+    for limit in (1, 7, 50, 400):
+        assert analyses.warming_vs_disasters(temperature, star, limit).collect() == expected.limit(limit).collect()
+    assert joined[0] <= 2 and joined[2] <= 60  # of 1,681
