@@ -37,8 +37,8 @@ WORDS = re.compile(r"[^\W_]+")
 CROWD = 16
 #: Keys that similar lines have in common at least; very short ones may have fewer.
 MEETINGS = 3
-#: Lines whose words are counted to tell usual words from rare ones, and how many usual words are told apart.
-COUNTED_LINES, USUAL_WORDS = 50_000, 65_536
+#: Usual words that are told apart from rare ones.
+USUAL_WORDS = 65_536
 MOST_BROADCAST = 1_000_000  # rows of one long
 
 
@@ -148,15 +148,14 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
         .mapInPandas(check, "a long, b long"))
 
 
-def _usual_words(lines: DataFrame, n_lines: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words found most often in a part of the lines, ascending, and the logarithms of their counts."""
+def _usual_words(lines: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words found most often in all lines, ascending, and the logarithms of their counts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             word, n = np.unique(np.frombuffer(b"".join(batch["words"]), "<u4"), return_counts=True)
             yield pd.DataFrame({"word": word.astype("i8"), "n": n})
 
-    part = lines.filter(F.pmod("line", F.lit(max(1, n_lines // COUNTED_LINES))) == 0).select("words")
-    found = (part.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = (lines.select("words").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
              .filter(F.col("n") > 3).orderBy(F.desc("n")).limit(USUAL_WORDS).collect())
     found.sort()
     return (np.array([r["word"] for r in found], dtype="u4"),
@@ -227,9 +226,9 @@ def _not_ruled_out(pairs: DataFrame, lines: DataFrame, similarity: float) -> Dat
             .filter(changed <= 2 * F.floor((1 - similarity) * F.col("longest") + 1e-9)).select("a", "b"))
 
 
-def similar_lines(lines: DataFrame, n_lines: int, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar lines of ``lines(line, words, low, high)``, about ``n_lines`` different ones."""
-    usual = _usual_words(lines, n_lines)
+def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar lines of ``lines(line, words, low, high)``."""
+    usual = _usual_words(lines)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -286,7 +285,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
     firsts = (lines.filter(~F.col("again")).join(repeated, "text_hash", "left")
               .filter(F.col("first_id").isNull() | (F.col("first_id") == F.col("doc_id"))))
     groups = _broadcast_if_few(stored(connected_components(
-        similar_lines(firsts.select("line", "words", "low", "high"), lines.count(), similarity)).withColumnRenamed("node", "line")))
+        similar_lines(firsts.select("line", "words", "low", "high"), similarity)).withColumnRenamed("node", "line")))
     grouped = stored(firsts.select("line", "text_hash", "doc_id", "line_no").join(groups, "line"))
     kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("kept"))
     dropped = _broadcast_if_few(stored(

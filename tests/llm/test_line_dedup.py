@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from climetric.llm.line_dedup import edit_distance, remove_repeated_lines, repeated_lines
+from climetric.llm.line_dedup import _usual_words, edit_distance, remove_repeated_lines, repeated_lines
 
 
 def plain_distance(a, b):
@@ -77,3 +77,9 @@ def test_no_similar_line_is_missed(spark):
     assert len(expected) > 150
     docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
     assert {r["doc_id"] for r in repeated_lines(docs).collect()} == expected
+
+
+def test_words_of_all_lines_are_counted(spark):
+    lines = spark.range(100_002).selectExpr("id AS line", "IF(id % 2 = 0, X'02000000', X'01000000') AS words")
+    word, weight = _usual_words(lines)
+    assert word.tolist() == [1, 2] and weight.tolist() == [15, 15]  # 50,001 each
