@@ -4,12 +4,13 @@ Texts are compared as sets of word 3-shingles.  Verbatim copies are first
 collapsed to one text (with its number of records), and each is paired with the
 first record of that text only, so a text repeated many times never produces a
 quadratic number of pairs.  Candidate pairs of different texts then come
-from the classic prefix-filtering join: with all shingles ordered globally by
-rarity, two sets with Jaccard similarity >= t must share a shingle among the
-first ``n - ceil(t * n) + 1`` of each, and their sizes must lie within a
-factor t of each other.  Joining on those few rare prefix shingles keeps every
-candidate group small; each candidate is then verified exactly, so the result
-is the complete set of pairs above the threshold.
+from a prefix-filtering join: with all shingles ordered globally by rarity, two
+sets with Jaccard similarity >= t must share k shingles among the first
+``n - ceil(t * n) + k`` of each, and their sizes must lie within a factor t of
+each other.  Usual phrases bring many texts together once, but seldom
+``MEETINGS`` times, so few others than near copies are left for the exact
+comparison of whole sets.  The result is the complete set of pairs above the
+threshold.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from climetric.operators.materialize import materialize
 
 SHINGLE_WORDS = 3
+#: Shingles that two texts must share among their rarest ones; short texts may have fewer.
+MEETINGS = 5
 
 
 def text_shingles(records: DataFrame, text_col: str = "policy_raw", id_col: str = "record_no") -> DataFrame:
@@ -47,35 +50,43 @@ def text_shingles(records: DataFrame, text_col: str = "policy_raw", id_col: str
     )
 
 
-def near_duplicate_pairs(records: DataFrame, threshold: float = 0.8,
-                         text_col: str = "policy_raw", id_col: str = "record_no") -> DataFrame:
-    """Pairs of records whose texts have a shingle Jaccard similarity >= ``threshold``.
-
-    Different texts are paired once, by the lowest record_no of each; every
-    record that re-issues a text is paired with the first one that has it.
-    Output: record_a, record_b (record_a < record_b), copies_a, copies_b
-    (records carrying each text), shared_shingles, jaccard.
-    """
-    texts = materialize(text_shingles(records, text_col, id_col))
+def candidate_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (record_a, record_b) of ``text_shingles`` that share enough of their rarest shingles."""
     exploded = texts.select("first_record", "n", F.explode("shingles").alias("shingle"))
     frequency = exploded.groupBy("shingle").agg(F.count("*").alias("df"))
     rarity = Window.partitionBy("first_record").orderBy("df", "shingle")
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
+    least_shared = F.ceil(F.col("n") * F.lit(threshold) - 1e-9)
+    asked = F.greatest(F.least(least_shared, F.lit(MEETINGS)), F.lit(1))
+    prefix_len = F.col("n") - least_shared + asked
     prefixes = (
         exploded.join(frequency, "shingle")
         .withColumn("position", F.row_number().over(rarity))
         .filter(F.col("position") <= prefix_len)
-        .select("first_record", "n", "shingle")
+        .select("first_record", "n", "shingle", asked.alias("asked"))
     )
     a, b = prefixes.alias("a"), prefixes.alias("b")
-    candidates = (
+    return (
         a.join(b, (F.col("a.shingle") == F.col("b.shingle"))
                & (F.col("a.first_record") < F.col("b.first_record"))
                & (F.col("b.n") >= F.col("a.n") * threshold)
                & (F.col("a.n") >= F.col("b.n") * threshold))
-        .select(F.col("a.first_record").alias("record_a"), F.col("b.first_record").alias("record_b"))
-        .distinct()
+        .groupBy(F.col("a.first_record").alias("record_a"), F.col("b.first_record").alias("record_b"))
+        .agg(F.count("*").alias("met"), F.min(F.least("a.asked", "b.asked")).alias("asked"))
+        .filter(F.col("met") >= F.col("asked")).select("record_a", "record_b")
     )
+
+
+def near_duplicate_pairs(records: DataFrame, threshold: float = 0.8,
+                         text_col: str = "policy_raw", id_col: str = "record_no") -> DataFrame:
+    """Pairs of records whose texts have a shingle Jaccard similarity >= ``threshold``.
+
+    Different texts are paired once, by the lowest record_no of each; every
+    record that re-issues a text is paired with the first one that has it.
+    Output: record_a, record_b (record_a < record_b), copies_a, copies_b
+    (records carrying each text), shared_shingles, jaccard.
+    """
+    texts = materialize(text_shingles(records, text_col, id_col))
+    candidates = candidate_pairs(texts, threshold)
     left = texts.select(F.col("first_record").alias("record_a"), F.col("copies").alias("copies_a"),
                         F.col("shingles").alias("sa"))
     right = texts.select(F.col("first_record").alias("record_b"), F.col("copies").alias("copies_b"),

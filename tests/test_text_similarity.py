@@ -1,11 +1,13 @@
 """Near-duplicate text pairs against a brute-force all-pairs comparison."""
 
 import itertools
+import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
+from climetric.plans import text_similarity
 from climetric.plans.text_similarity import near_duplicate_pairs
 
 
@@ -57,3 +59,14 @@ def test_matches_brute_force_on_table(spark, data_dir, threshold):
     got = {(r.record_a, r.record_b, round(r.jaccard, 12))
            for r in near_duplicate_pairs(spark.read.parquet(path), threshold).collect()}
     assert got == brute_force(rows, threshold)
+
+
+def test_chance_phrases_make_few_candidates(spark):
+    """Texts of a dozen words in random order, made up for the test: all share some phrase with many others."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefghijkl", k=40)) for _ in range(300)]
+    texts += [f"{text} end" for text in texts[:10]]
+    records = spark.createDataFrame(list(enumerate(texts)), "record_no long, policy_raw string")
+    found = {tuple(r) for r in text_similarity.candidate_pairs(text_similarity.text_shingles(records), 0.8).collect()}
+    assert {(i, 300 + i) for i in range(10)} <= found
+    assert len(found) < 100
