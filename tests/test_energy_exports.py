@@ -95,6 +95,16 @@ def test_reload_takes_only_later_changes_and_resumes(spark, scratch_dir, warehou
     assert sorted((r.doc_id, r.rev) for r in second.collect()) == [("a", "2-a"), ("e", "2-e"), ("late", "1-l")]
 
 
+def test_reload_merges_a_backlog_at_once(spark, scratch_dir, warehouse):
+    landing, run = f"{scratch_dir}/landing", f"{scratch_dir}/run"
+    start = time.time() - 1000
+    for k in range(3):
+        land(spark, [(20 + k, "a", f"{5 + k}-a", False, body("a", f"{5 + k}-a"), DAY[k])], CHANGE_SCHEMA, landing, f"p{k}", start + k)
+    rows = pipelines.reload_energy(export(spark), landing, run, warehouse).collect()
+    assert {r.doc_id: r.rev for r in rows}["a"] == "7-a"
+    assert [n for n in os.listdir(f"{run}/checkpoint/commits") if n.isdigit()] == ["0"]
+
+
 def test_backfill_is_loaded_once(spark, scratch_dir):
     landing, table, checkpoint = (f"{scratch_dir}/{n}" for n in ("landing", "table", "checkpoint"))
     schema = "doc_id string, rev string, body string"
