@@ -6,8 +6,8 @@ import xxhash
 
 
 class WordHashes(dict):
-    """Maps words to their unsigned 64-bit hashes; keep one for a batch of rows, so that it stays small."""
+    """Maps words (text or UTF-8) to their unsigned 64-bit hashes; keep one for a batch of rows, so that it stays small."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str | bytes) -> int:
         self[word] = found = xxhash.xxh64_intdigest(word)
         return found
