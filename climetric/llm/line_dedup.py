@@ -19,18 +19,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from climetric.llm.components import connected_components
 from climetric.llm.stored import stored
-from climetric.llm.word_hashes import WordHashes
 
 WORDS = re.compile(r"[^\W_]+")
 #: A key shared by more lines than this is first searched through one of them.
@@ -40,14 +39,51 @@ MEETINGS = 3
 #: Usual words that are told apart from rare ones.
 USUAL_WORDS = 65_536
 MOST_BROADCAST = 1_000_000  # rows of one long
+TEXT_AT_ONCE = 500_000  # characters
+LINES_A_RANGE = 50_000  # for each range of keys that is searched at once
+FACTOR = 0x9E3779B97F4A7C15
 
 
-def normalised_lines(text: str | None, least_words: int) -> Iterator[tuple[int, list[str]]]:
-    """Number and lower-case words of each line with at least ``least_words`` words."""
-    for number, line in enumerate((text or "").split("\n")):
-        words = WORDS.findall(line.lower())
-        if len(words) >= least_words:
-            yield number, words
+@cache
+def _character_codes() -> np.ndarray:
+    """A number for every character that words consist of, 0 for all others."""
+    codes = np.zeros(0x110000, "u8")
+    for word in WORDS.finditer("".join(map(chr, range(0x110000)))):
+        codes[word.start():word.end()] = np.arange(word.start() + 1, word.end() + 1)
+    codes *= np.uint64(FACTOR)
+    return codes ^ codes >> np.uint64(29)
+
+
+def _slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of slices of ``values``: equal slices have equal ones, wherever they stand."""
+    def powers(base: int) -> np.ndarray:
+        return np.multiply.accumulate(np.append(np.uint64(1), np.full(len(values), base, "u8")))
+
+    sums = np.append(np.uint64(0), np.add.accumulate(values * powers(FACTOR)[:-1]))
+    found = (sums[ends] - sums[starts]) * powers(pow(FACTOR, -1, 1 << 64))[starts]
+    found = (found ^ found >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    return found ^ found >> np.uint64(32)
+
+
+def normalised_lines(texts: list[str | None], least_words: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """Lines of ``least_words`` lower-case words or more, and the hashes of all words of the texts.
+
+    A line has the number of its text, its own number in it, the hash of its words and where they start and end.
+    """
+    characters = np.frombuffer("\n".join(t or "" for t in texts).lower().encode("utf-32-le", "surrogatepass"), "<u4")
+    codes = _character_codes()[characters]
+    edges = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False))
+    words = _slice_hashes(codes, edges[::2], edges[1::2])
+
+    n_lines = np.array([(t or "").count("\n") + 1 for t in texts])
+    first = np.cumsum(n_lines) - n_lines
+    breaks = np.flatnonzero(characters == ord("\n"))
+    ends = np.append(np.searchsorted(edges[::2], breaks), len(words))
+    starts = np.append(0, ends[:-1])
+    row = np.repeat(np.arange(len(texts)), n_lines)
+    lines = pd.DataFrame({"row": row, "line_no": np.arange(len(row)) - first[row], "start": starts, "end": ends,
+                          "text_hash": _slice_hashes(words, starts, ends).view("i8")})
+    return lines[ends - starts >= least_words], words
 
 
 def _broadcast_if_few(table: DataFrame) -> DataFrame:
@@ -61,30 +97,26 @@ def _line_table(docs: DataFrame, least_words: int) -> DataFrame:
     ``again`` marks lines that stand earlier in the same text.  ``low`` and ``high`` tell for 128 classes of words
     whether the line has an odd number of them.
     """
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known = WordHashes()
-            for at in range(0, len(batch), 100):
-                part = batch.iloc[at:at + 100]
-                rows, starts, hashes = [], [0], []
-                for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                    seen = set()
-                    for number, words in normalised_lines(text, least_words):
-                        line = xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63)
-                        rows.append((doc_id, number, line, line in seen))
-                        if line not in seen:
-                            seen.add(line)
-                            hashes.extend(map(known.__getitem__, words))
-                        starts.append(len(hashes))
-                if not rows:
-                    continue
-                hashed = np.array(hashes, dtype="<u8")
-                short = hashed.astype("<u4").tobytes()
-                bit, upper = np.uint64(1) << (hashed & np.uint64(63)), (hashed & np.uint64(64)) > 0
-                low, high = (np.bitwise_xor.reduceat(np.append(np.where(half, bit, 0), 0).astype("u8"), starts[:-1])
-                             for half in (~upper, upper))
-                yield pd.DataFrame(rows, columns=["doc_id", "line_no", "text_hash", "again"]).assign(
-                    words=[short[4 * a:4 * b] for a, b in pairwise(starts)], low=low.view("i8"), high=high.view("i8"))
+            place = batch["text"].str.len().fillna(0).cumsum() // TEXT_AT_ONCE
+            yield from (part for _, part in batch.groupby(place.to_numpy()))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts(batches):
+            lines, hashes = normalised_lines(part["text"].tolist(), least_words)
+            again = lines.duplicated(["row", "text_hash"]).to_numpy()
+            start, end = lines["start"].to_numpy(), lines["end"].to_numpy()
+            short = hashes.astype("<u4").tobytes()
+            bit, upper = np.uint64(1) << (hashes & np.uint64(63)), (hashes & np.uint64(64)) > 0
+            odd = (np.append(np.uint64(0), np.bitwise_xor.accumulate(np.where(half, bit, np.uint64(0))))
+                   for half in (~upper, upper))
+            low, high = ((x[end] ^ x[start]).view("i8") for x in odd)
+            yield pd.DataFrame({
+                "doc_id": part["doc_id"].to_numpy()[lines["row"]], "line_no": lines["line_no"],
+                "text_hash": lines["text_hash"], "again": again,
+                "words": [b"" if x else short[4 * a:4 * b] for a, b, x in zip(start, end, again, strict=True)],
+                "low": low, "high": high})
 
     read_lines = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull()).mapInPandas(
         read, "doc_id long, line_no int, text_hash long, again boolean, words binary, low long, high long")
@@ -215,62 +247,114 @@ def first_runs(words: list[bytes], usual: tuple[np.ndarray, np.ndarray],
     return line[first], keys[first].view("i8")
 
 
-def _not_ruled_out(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b, longest)`` of lines that may be similar: an edit changes the parity of two word classes at most."""
-    def parities(name: str) -> DataFrame:
-        return lines.select(F.col("line").alias(name), F.col("low").alias(f"low_{name}"), F.col("high").alias(f"high_{name}"))
+def _packed(lines: np.ndarray) -> bytes:
+    """Ascending ids as the bytes of their differences, the high ones together, which compress to next to nothing."""
+    return np.diff(lines, prepend=0).astype("<i8").view("u1").reshape(-1, 8).T.tobytes()
 
-    changed = (F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b")))
-               + F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b"))))
-    return (pairs.join(parities("a"), "a").join(parities("b"), "b")
-            .filter(changed <= 2 * F.floor((1 - similarity) * F.col("longest") + 1e-9)).select("a", "b"))
 
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, "u1").reshape(8, -1).T.copy().view("<i8").ravel())
 
-def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar lines of ``lines(line, words, low, high)``."""
+
+def _together(size: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of each two rows in groups of ``size`` that begin at ``starts``."""
+    a, b = np.triu_indices(size, 1)
+    return np.add.outer(starts, a).ravel(), np.add.outer(starts, b).ravel()
+
+
+def _meetings(lines: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b, asked, block)`` for each two lines with a key in common; ``asked`` is how many similar ones have.
+
+    For keys of many lines, ``block`` stands for the key, and each of its lines ``b`` comes with the first one only.
+    Nearly all keys belong to one line alone, so they are sent in packed form, a range of them to each place.
+    """
     usual = _usual_words(lines)
+    bits = min((lines.count() // LINES_A_RANGE).bit_length(), 16)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.iloc[at:at + 1024]
-                row, key = first_runs(part["words"].tolist(), usual, similarity)
-                yield pd.DataFrame({"line": part["line"].to_numpy()[row], "block": key,
-                                    "size": part["words"].map(len).to_numpy()[row] // 4})
-
-    def near(x: str, y: str) -> Column:
-        return F.least(x, y) >= similarity * F.greatest(x, y) - 1e-9
-
-    # Nearly all keys belong to one line alone: only the others go any further.  Both uses read the same exchange.
-    met = lines.select("line", "words").mapInPandas(look_up, "line long, block long, size int").repartition("block")
-    shared = (met.groupBy("block").agg(F.count("*").alias("n"), F.min("line").alias("head"),
-                                       F.min("size").alias("shortest"), F.max("size").alias("longest"))
-              .filter((F.col("n") > 2) | (F.col("n") == 2) & near("shortest", "longest"))
-              .select("block", "head", (F.col("n") > CROWD).alias("crowded")))
-    together = stored(met.join(shared.hint("shuffle_hash"), "block"))
-    links = _verified(together.filter(F.col("crowded") & (F.col("line") != F.col("head")))
-                      .select(F.col("head").alias("a"), F.col("line").alias("b")).distinct(), lines, similarity)
+            batch = batch.sort_values("line")
+            found = [first_runs(batch["words"].iloc[at:at + 1024].tolist(), usual, similarity)
+                     for at in range(0, len(batch), 1024)]
+            if not found:
+                continue
+            row = np.concatenate([row + 1024 * i for i, (row, _) in enumerate(found)])
+            key = np.concatenate([k for _, k in found])
+            part = key >> 32 & (1 << bits) - 1
+            order = np.argsort(part, kind="stable")
+            row, key, part = row[order], key[order].astype("<u4"), part[order]
+            common = common_runs(batch["words"].map(len).to_numpy() // 4, similarity)
+            line, asked = batch["line"].to_numpy()[row], np.clip(common, 1, MEETINGS).astype("u1")[row]
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            ranges = list(pairwise([*starts, len(part)]))
+            yield pd.DataFrame({"part": part[starts], "keys": [key[a:b].tobytes() for a, b in ranges],
+                                "lines": [_packed(line[a:b]) for a, b in ranges],
+                                "asked": [asked[a:b].tobytes() for a, b in ranges]})
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        key, line = np.frombuffer(b"".join(rows["keys"]), "<u4"), np.concatenate([_unpacked(x) for x in rows["lines"]])
+        order = np.lexsort((line, key))
+        key, line, asked = key[order], line[order], np.frombuffer(b"".join(rows["asked"]), "u1")[order]
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        n = np.diff(np.append(starts, len(key)))
+        few = [_together(size, starts[n == size]) for size in range(2, CROWD + 1)]
+        crowded = np.flatnonzero(np.repeat(n, n) > CROWD)
+        a = np.concatenate([*(x for x, _ in few), np.repeat(starts, n)[crowded]])
+        b = np.concatenate([*(y for _, y in few), crowded])
+        block = pd.array(rows["part"].iloc[0] << 32 | key[b].astype("i8"), "Int64")
+        block[:len(b) - len(crowded)] = pd.NA
+        return pd.DataFrame({"a": line[a], "b": line[b], "asked": np.minimum(asked[a], asked[b]).astype("i4"),
+                             "block": block})
+
+    return stored(lines.select("line", "words").mapInPandas(look_up, "part long, keys binary, lines binary, asked binary")
+                  .groupBy("part").applyInPandas(meet, "a long, b long, asked int, block long"))
+
+
+def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar lines of ``lines(line, words, low, high)``."""
+    measures = lines.select("line", (F.octet_length("words") / 4).cast("int").alias("size"), "low", "high")
+
+    def named(rows: DataFrame, name: str, *others: str) -> DataFrame:
+        return rows.select(*(F.col(c).alias(name if c == "line" else f"{name}_{c}") for c in rows.columns if c not in others),
+                           *others)
+
+    def alike() -> Column:
+        """Whether lines may be similar by their sizes and words: an edit changes the parity of two word classes at most."""
+        longest = F.greatest("a_size", "b_size")
+        changed = sum(F.bit_count(F.col(f"a_{half}").bitwiseXOR(F.col(f"b_{half}"))) for half in ("low", "high"))
+        return ((F.least("a_size", "b_size") >= similarity * longest - 1e-9)
+                & (changed <= 2 * F.floor((1 - similarity) * longest + 1e-9)))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return _verified(pairs.join(named(measures, "a"), "a").join(named(measures, "b"), "b").filter(alike())
+                         .select("a", "b"), lines, similarity)
+
+    met = _meetings(lines, similarity)
+    crowded = met.filter(F.col("block").isNotNull())
+    links = verified(crowded.filter(F.col("a") != F.col("b")).select("a", "b").distinct())
 
     # Lines in one group with the line that their key is searched through needn't be compared with each other.
     groups = _broadcast_if_few(stored(connected_components(links)))
-    grouped = (together.join(groups.toDF("line", "component"), "line", "left")
-               .join(groups.toDF("head", "head_component"), "head", "left")
-               .withColumn("component", F.coalesce("component", "line"))
-               .withColumn("apart", ~F.col("crowded") | (F.col("component") != F.coalesce("head_component", "head"))))
-
-    def named(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("block", *(F.col(c).alias(f"{name}_{c}") for c in ("line", "size", "component", "apart")))
-
-    few = np.clip(common_runs(np.arange(100), similarity), 1, MEETINGS).tolist()
-    asked = F.coalesce(F.get(F.array(*map(F.lit, few)), F.least("a_size", "b_size")), F.lit(MEETINGS))
-    pairs = (named(grouped.filter("apart"), "a").join(named(grouped, "b"), "block")
-             .filter((F.col("a_component") != F.col("b_component")) & near("a_size", "b_size")
-                     & (~F.col("b_apart") | (F.col("a_line") < F.col("b_line"))))
-             .groupBy(F.least("a_line", "b_line").alias("a"), F.greatest("a_line", "b_line").alias("b"))
-             .agg(F.count("*").alias("n"), F.min(asked).alias("asked"),
-                  F.max(F.greatest("a_size", "b_size")).alias("longest"))
-             .filter(F.col("n") >= F.col("asked")).select("a", "b", "longest"))
-    return links.unionByName(_verified(_not_ruled_out(pairs, lines, similarity), lines, similarity))
+
+    def with_groups(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(groups.toDF("a", "a_group"), "a", "left").join(groups.toDF("b", "b_group"), "b", "left")
+                .withColumn("a_group", F.coalesce("a_group", "a")).withColumn("b_group", F.coalesce("b_group", "b")))
+
+    grouped = with_groups(crowded).select("block", F.col("b").alias("line"), F.col("b_group").alias("group"),
+                                          (F.col("a_group") != F.col("b_group")).alias("apart"))
+    open_blocks = _broadcast_if_few(stored(grouped.filter("apart").select("block").distinct()))
+    left = grouped.join(open_blocks, "block", "left_semi").join(measures, "line").repartition("block")
+    # One condition on both sides: they read the same exchange, and only lines that may be similar leave the join.
+    others = (named(left, "a", "block").join(named(left, "b", "block"), "block")
+              .filter(F.when(F.col("a_apart") & (~F.col("b_apart") | (F.col("a") < F.col("b")))
+                             & (F.col("a_group") != F.col("b_group")), alike()).otherwise(False)))
+    few = F.array(*map(F.lit, np.clip(common_runs(np.arange(100), similarity), 1, MEETINGS).tolist()))
+    others = others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                           F.coalesce(F.get(few, F.least("a_size", "b_size")), F.lit(MEETINGS)).cast("int").alias("asked"))
+    pairs = (met.filter(F.col("block").isNull()).select("a", "b", "asked").unionByName(others)
+             .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("asked").alias("asked"))
+             .filter((F.col("n") >= F.col("asked")) & (F.col("a") != F.col("b"))))
+    return links.unionByName(verified(with_groups(pairs).filter(F.col("a_group") != F.col("b_group")).select("a", "b")))
 
 
 def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.8) -> DataFrame:
