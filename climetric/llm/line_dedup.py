@@ -6,7 +6,7 @@ changes two pairs of neighbouring words at most, so similar lines have most
 pairs in common, and some of them are among the first of both lines in any
 fixed order of all pairs.  Lines are therefore looked up by their first pairs,
 in an order that begins with pairs of rare words, as many as make it certain
-that similar lines meet ``MEETINGS`` times; chance seldom brings others
+that similar lines meet several times; chance seldom brings others
 together more than once.  What meets so often is verified by the edit
 similarity of the words.
 
@@ -34,8 +34,9 @@ from climetric.llm.stored import stored
 WORDS = re.compile(r"[^\W_]+")
 #: A key shared by more lines than this is first searched through one of them.
 CROWD = 16
-#: Keys that similar lines have in common at least; very short ones may have fewer.
+#: Keys that similar lines have in common at least; very short ones may have fewer, and long ones have more.
 MEETINGS = 3
+MOST_MEETINGS = 64
 #: Usual words that are told apart from rare ones.
 USUAL_WORDS = 65_536
 MOST_BROADCAST = 1_000_000  # rows of one long
@@ -213,16 +214,21 @@ def common_runs(sizes: np.ndarray, similarity: float) -> np.ndarray:
     return np.minimum.accumulate(common[::-1])[::-1][sizes]
 
 
+def meetings(common: np.ndarray) -> np.ndarray:
+    """Keys that similar lines share if they have so many runs in common: long lines share some by chance."""
+    return np.clip(common // 6, np.clip(common, 1, MEETINGS), MOST_MEETINGS)
+
+
 def first_runs(words: list[bytes], usual: tuple[np.ndarray, np.ndarray],
                similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Position in ``words`` and key of each run of words that a line is looked up by.
 
-    Two similar lines have ``MEETINGS`` keys in common, or as many as ``common_runs`` promises for one of them.
+    Two similar lines have as many keys in common as ``meetings`` tells for the shorter one.
     ``words`` holds the word hashes of at most 1,024 lines.
     """
     sizes, run = np.array([len(w) // 4 for w in words]), run_length(similarity)
     common = common_runs(sizes, similarity)
-    n_first = sizes - run + 1 - common + np.clip(common, 1, MEETINGS)
+    n_first = sizes - run + 1 - common + meetings(common)
 
     found = np.frombuffer(b"".join(words), "<u4")
     line = np.repeat(np.arange(len(words), dtype="u8"), sizes)
@@ -263,7 +269,7 @@ def _together(size: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _meetings(lines: DataFrame, similarity: float) -> DataFrame:
-    """``(a, b, asked, block)`` for each two lines with a key in common; ``asked`` is how many similar ones have.
+    """``(a, b, asked, block)`` for each two lines of like size with a key in common; similar ones have ``asked``.
 
     For keys of many lines, ``block`` stands for the key, and each of its lines ``b`` comes with the first one only.
     Nearly all keys belong to one line alone, so they are sent in packed form, a range of them to each place.
@@ -283,30 +289,32 @@ def _meetings(lines: DataFrame, similarity: float) -> DataFrame:
             part = key >> 32 & (1 << bits) - 1
             order = np.argsort(part, kind="stable")
             row, key, part = row[order], key[order].astype("<u4"), part[order]
-            common = common_runs(batch["words"].map(len).to_numpy() // 4, similarity)
-            line, asked = batch["line"].to_numpy()[row], np.clip(common, 1, MEETINGS).astype("u1")[row]
+            size = np.minimum(batch["words"].map(len).to_numpy() // 4, 0xFFFF).astype("<u2")[row]
+            line = batch["line"].to_numpy()[row]
             starts = np.flatnonzero(np.diff(part, prepend=-1))
             ranges = list(pairwise([*starts, len(part)]))
             yield pd.DataFrame({"part": part[starts], "keys": [key[a:b].tobytes() for a, b in ranges],
                                 "lines": [_packed(line[a:b]) for a, b in ranges],
-                                "asked": [asked[a:b].tobytes() for a, b in ranges]})
+                                "sizes": [size[a:b].tobytes() for a, b in ranges]})
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         key, line = np.frombuffer(b"".join(rows["keys"]), "<u4"), np.concatenate([_unpacked(x) for x in rows["lines"]])
         order = np.lexsort((line, key))
-        key, line, asked = key[order], line[order], np.frombuffer(b"".join(rows["asked"]), "u1")[order]
+        key, line, size = key[order], line[order], np.frombuffer(b"".join(rows["sizes"]), "<u2")[order].astype(int)
         starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         n = np.diff(np.append(starts, len(key)))
         few = [_together(size, starts[n == size]) for size in range(2, CROWD + 1)]
         crowded = np.flatnonzero(np.repeat(n, n) > CROWD)
         a = np.concatenate([*(x for x, _ in few), np.repeat(starts, n)[crowded]])
         b = np.concatenate([*(y for _, y in few), crowded])
+        asked = meetings(common_runs(size, similarity))
+        asked = np.where(np.arange(len(b)) < len(b) - len(crowded), np.minimum(asked[a], asked[b]), asked[b])
         block = pd.array(rows["part"].iloc[0] << 32 | key[b].astype("i8"), "Int64")
         block[:len(b) - len(crowded)] = pd.NA
-        return pd.DataFrame({"a": line[a], "b": line[b], "asked": np.minimum(asked[a], asked[b]).astype("i4"),
-                             "block": block})
+        near = np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9
+        return pd.DataFrame({"a": line[a], "b": line[b], "asked": asked, "block": block})[near | ~block.isna()]
 
-    return stored(lines.select("line", "words").mapInPandas(look_up, "part long, keys binary, lines binary, asked binary")
+    return stored(lines.select("line", "words").mapInPandas(look_up, "part long, keys binary, lines binary, sizes binary")
                   .groupBy("part").applyInPandas(meet, "a long, b long, asked int, block long"))
 
 
@@ -340,7 +348,7 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
         return (pairs.join(groups.toDF("a", "a_group"), "a", "left").join(groups.toDF("b", "b_group"), "b", "left")
                 .withColumn("a_group", F.coalesce("a_group", "a")).withColumn("b_group", F.coalesce("b_group", "b")))
 
-    grouped = with_groups(crowded).select("block", F.col("b").alias("line"), F.col("b_group").alias("group"),
+    grouped = with_groups(crowded).select("block", F.col("b").alias("line"), F.col("b_group").alias("group"), "asked",
                                           (F.col("a_group") != F.col("b_group")).alias("apart"))
     open_blocks = _broadcast_if_few(stored(grouped.filter("apart").select("block").distinct()))
     left = grouped.join(open_blocks, "block", "left_semi").join(measures, "line").repartition("block")
@@ -348,9 +356,8 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     others = (named(left, "a", "block").join(named(left, "b", "block"), "block")
               .filter(F.when(F.col("a_apart") & (~F.col("b_apart") | (F.col("a") < F.col("b")))
                              & (F.col("a_group") != F.col("b_group")), alike()).otherwise(False)))
-    few = F.array(*map(F.lit, np.clip(common_runs(np.arange(100), similarity), 1, MEETINGS).tolist()))
     others = others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                           F.coalesce(F.get(few, F.least("a_size", "b_size")), F.lit(MEETINGS)).cast("int").alias("asked"))
+                           F.least("a_asked", "b_asked").alias("asked"))
     pairs = (met.filter(F.col("block").isNull()).select("a", "b", "asked").unionByName(others)
              .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("asked").alias("asked"))
              .filter((F.col("n") >= F.col("asked")) & (F.col("a") != F.col("b"))))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from climetric.llm.line_dedup import _usual_words, edit_distance, remove_repeated_lines, repeated_lines
+from climetric.llm.line_dedup import _meetings, _usual_words, edit_distance, remove_repeated_lines, repeated_lines
 
 
 def plain_distance(a, b):
@@ -83,3 +83,10 @@ def test_words_of_all_lines_are_counted(spark):
     lines = spark.range(100_002).selectExpr("id AS line", "IF(id % 2 = 0, X'02000000', X'01000000') AS words")
     word, weight = _usual_words(lines)
     assert word.tolist() == [1, 2] and weight.tolist() == [15, 15]  # 50,001 each
+
+
+def test_a_common_passage_brings_no_two_lines_together(spark):
+    lines = [np.r_[1:41, 100 * i:100 * i + 10].astype("<u4").tobytes() for i in range(1, 301)]
+    met = _meetings(spark.createDataFrame(list(enumerate(lines)), "line long, words binary"), 0.8).toPandas()
+    assert len(met) < 50 * len(lines)  # a row for each line and key, not for each two lines
+    assert met["block"].notna().all() and set(met["b"]) == set(range(300))
