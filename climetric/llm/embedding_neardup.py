@@ -3,13 +3,17 @@
 Each table projects the unit vectors to eight random dimensions and rounds them
 to the nearest point of the E8 lattice, the densest packing there, so that its
 cells are as round as cells can be.  Every vector is listed in its own cell and
-looks into the neighbouring cells it lies closest to.  Vectors that meet in any
-table are verified by their cosine in double precision.  Equal vectors are one
+looks into the neighbouring cells it lies closest to.  The more vectors there
+are, the more of them share a cell by chance, so each comes with the sides of 64
+random planes that it lies on, and only vectors on the same side of most planes
+leave a cell together.  They are verified by their cosine in double precision.
+Equal vectors are one
 from the start and weighted by their number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +26,7 @@ from climetric.operators.materialize import materialize
 
 DIMENSIONS = 8
 SEED = 20
+PLANES = 64
 
 
 def _neighbours() -> np.ndarray:
@@ -49,8 +54,19 @@ def nearest_lattice_point(points: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], half, whole)
 
 
+def most_planes_between(cosine: float) -> int:
+    """Of ``PLANES`` random planes, as many as lie between two vectors of that cosine in all but a few of a million cases."""
+    apart = math.acos(max(-1.0, min(1.0, cosine))) / math.pi
+    more = 0.0
+    for n in range(PLANES, -1, -1):
+        more += math.comb(PLANES, n) * apart ** n * (1 - apart) ** (PLANES - n)
+        if more > 5e-6:
+            return n
+    return PLANES
+
+
 def _cells(vectors: DataFrame, tables: int, probes: int, scale: float) -> DataFrame:
-    """Rows (tab, cell, id, own): each vector's own cell and the nearest others, in every table."""
+    """Rows (tab, cell, id, own, sides): each vector's own cell and the nearest others, in every table."""
     around = _neighbours()
     names = np.random.default_rng(SEED).integers(1, 1 << 62, DIMENSIONS) * 2 + 1
 
@@ -60,6 +76,8 @@ def _cells(vectors: DataFrame, tables: int, probes: int, scale: float) -> DataFr
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             unit = np.stack(batch["unit"].to_numpy())
+            planes = np.random.default_rng(SEED + PLANES + unit.shape[1]).normal(size=(unit.shape[1], PLANES))
+            sides = np.packbits(unit @ planes > 0, axis=1).view("i8").ravel()
             random = np.random.default_rng(SEED + unit.shape[1])
             for tab in range(tables):
                 points = unit @ random.normal(0, scale, (unit.shape[1], DIMENSIONS))
@@ -69,17 +87,24 @@ def _cells(vectors: DataFrame, tables: int, probes: int, scale: float) -> DataFr
                 cells = np.column_stack([number(cell), number(cell[:, None] + around[best])])
                 yield pd.DataFrame({
                     "tab": tab, "cell": cells.ravel(), "id": np.repeat(batch["id"].to_numpy(), probes + 1),
-                    "own": np.tile(np.arange(probes + 1) == 0, len(batch))})
+                    "own": np.tile(np.arange(probes + 1) == 0, len(batch)), "sides": np.repeat(sides, probes + 1)})
+
+    return vectors.select("id", "unit").mapInPandas(hashed, "tab int, cell long, id long, own boolean, sides long")
 
-    return vectors.select("id", "unit").mapInPandas(hashed, "tab int, cell long, id long, own boolean")
+
+def candidates(vectors: DataFrame, cosine: float, tables: int, probes: int, scale: float) -> DataFrame:
+    """Pairs ``(a, b)``, a < b, of ``vectors(id, unit)`` that share a cell and lie on the same side of most planes."""
+    cells = materialize(_cells(vectors, tables, probes, scale))
+    own = cells.filter("own").select("tab", "cell", F.col("id").alias("other"), F.col("sides").alias("other_sides"))
+    between = F.bit_count(F.col("sides").bitwiseXOR(F.col("other_sides")))
+    return (cells.join(own, ["tab", "cell"])
+            .filter((F.col("id") != F.col("other")) & (between <= most_planes_between(cosine)))
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
 def similar_vectors(vectors: DataFrame, cosine: float, tables: int, probes: int, scale: float) -> DataFrame:
     """Pairs ``(a, b)``, a < b, of ``vectors(id, size, unit)`` with at least the given cosine."""
-    cells = materialize(_cells(vectors, tables, probes, scale))
-    own = cells.filter("own").select("tab", "cell", F.col("id").alias("other"))
-    met = (cells.join(own, ["tab", "cell"]).filter(F.col("id") != F.col("other"))
-           .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    met = candidates(vectors, cosine, tables, probes, scale)
     dot = F.aggregate(F.zip_with("unit_a", "unit_b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     return (met.join(vectors.select(F.col("id").alias("a"), F.col("unit").alias("unit_a")), "a")
             .join(vectors.select(F.col("id").alias("b"), F.col("unit").alias("unit_b")), "b")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from climetric.llm.embedding_neardup import embedding_groups, nearest_lattice_point
+from climetric.llm.embedding_neardup import candidates, embedding_groups, nearest_lattice_point
 
 
 def test_lattice_decoder_finds_the_nearest_point():
@@ -37,3 +37,10 @@ def test_links_against_brute_force(spark):
     assert [got[10_000 + i]["n_links"] for i in range(8)] == [0] * 6 + [1, 1]
     assert got[10_007]["component_id"] == 10_006 and not got[10_007]["kept"] and got[10_000]["kept"]
     assert embedding_groups(frame.limit(0)).collect() == []
+
+
+def test_few_unrelated_vectors_are_compared(spark):
+    vectors = np.random.default_rng(12).normal(size=(3000, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    frame = spark.createDataFrame([(i, u.tolist()) for i, u in enumerate(unit)], "id long, unit array<double>")
+    assert candidates(frame, 0.95, tables=12, probes=6, scale=1.0).count() < 300  # cells alone bring together over 10,000
