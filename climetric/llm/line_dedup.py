@@ -2,15 +2,16 @@
 
 Lines are normalised to their lower-case words.  Equal lines are one from the
 start; distinct ones are similar if few of their words need an edit.  An edit
-changes two pairs of neighbouring words at most, so similar lines have most
-pairs in common, and some of them are among the first of both lines in any
-fixed order of all pairs.  Lines are therefore looked up by their first pairs,
-in an order that begins with pairs of rare words, as many as make it certain
-that similar lines meet several times; chance seldom brings others
-together more than once.  What meets so often is verified by the edit
-similarity of the words.
-
-Lines that share a pair with many others are first compared with one of those.
+changes three runs of three neighbouring words at most, so similar lines have
+many runs in common, and some of them are among the first of both lines in any
+fixed order of all runs.  Lines are therefore looked up by their first runs,
+in an order that begins with runs of rare words, as many as make it certain
+that similar lines meet.  In a large corpus most pairs of words occur in many
+lines, but few runs of three do, so chance seldom brings other lines together.
+Very short lines may have no run of three in common, and are looked up by
+pairs.  What meets is verified by the edit similarity of the words.
+
+Lines that share a run with many others are first compared with one of those.
 Lines that this puts in one group need no further comparison; all others are
 compared in full.  One occurrence of each connected group stays.
 """
@@ -36,9 +37,15 @@ WORDS = re.compile(r"[^\W_]+")
 CROWD = 16
 #: Keys that similar lines have in common at least; very short ones may have fewer, and long ones have more.
 MEETINGS = 3
+#: Words in a run; longer ones would be rarer, but similar lines may have none of them in common.
+LONGEST_RUN = 3
 MOST_MEETINGS = 64
 #: Usual words that are told apart from rare ones.
 USUAL_WORDS = 65_536
+#: Usual runs that are told apart from rare ones: phrases may be usual though none of their words is.
+USUAL_RUNS = 262_144
+RUNS_AT_ONCE = 4_000_000
+OFTEN = 4  # among so many runs
 MOST_BROADCAST = 1_000_000  # rows of one long
 TEXT_AT_ONCE = 500_000  # characters
 LINES_A_RANGE = 50_000  # for each range of keys that is searched at once
@@ -195,62 +202,120 @@ def _usual_words(lines: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.log2(np.array([r["n"] for r in found], dtype=float)).astype("u8"))
 
 
+def _run_keys(words: np.ndarray, starts: np.ndarray, run: int) -> np.ndarray:
+    """48-bit hashes of the ``run`` words that begin at each of ``starts``."""
+    key = np.full(len(starts), run, "u8")
+    for i in range(run):
+        key = (key ^ key >> np.uint64(31)) * np.uint64(FACTOR) + words[starts + i]
+    return (key ^ key >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(16)
+
+
+def _usual_runs(lines: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the longest runs found most often, ascending, and the logarithms of their counts.
+
+    The runs of all lines are counted, many lines at once; what is rare among those is left out of the sums.
+    """
+    def keys(words: list[bytes]) -> np.ndarray:
+        found, ends = np.frombuffer(b"".join(words), "<u4"), np.cumsum([len(w) // 4 for w in words])
+        inside = np.ones(len(found) + LONGEST_RUN, bool)
+        for i in range(1, LONGEST_RUN):
+            inside[np.maximum(ends - i, 0)] = False
+        return _run_keys(found, np.flatnonzero(inside[:max(len(found) - LONGEST_RUN + 1, 0)]), LONGEST_RUN)
+
+    def often(parts: list[np.ndarray]) -> pd.DataFrame:
+        key, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pd.DataFrame({"run": key.astype("i8"), "n": n})[n >= OFTEN]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: list[np.ndarray] = []
+        for batch in batches:
+            parts.append(keys(batch["words"].tolist()))
+            if sum(map(len, parts)) >= RUNS_AT_ONCE:
+                yield often(parts)
+                parts = []
+        if parts:
+            yield often(parts)
+
+    found = (lines.select("words").mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+             .orderBy(F.desc("n")).limit(USUAL_RUNS).toArrow())
+    run, n = (found[c].to_numpy() for c in ("run", "n"))
+    order = np.argsort(run)
+    return run[order].astype("u8"), np.log2(n[order]).astype("u8")
+
+
+def _weights(keys: np.ndarray, usual: tuple[np.ndarray, np.ndarray], more: int = 0) -> np.ndarray:
+    """The weight of each key, and ``more``, if it is a usual one; else 0."""
+    if not len(usual[0]):
+        return np.zeros(len(keys), "u8")
+    at = np.minimum(np.searchsorted(usual[0], keys), len(usual[0]) - 1)
+    return np.where(usual[0][at] == keys, usual[1][at] + np.uint64(more), np.uint64(0))
+
+
 def most_edits(n_words: np.ndarray, similarity: float) -> np.ndarray:
     """Edits that leave a line of so many words similar."""
     return ((1 - similarity) * n_words + 1e-9).astype(int)
 
 
-def run_length(similarity: float) -> int:
-    """Words in a key: pairs are rarer than words, but low similarities may leave short lines without a common one."""
-    short = np.arange(2, 100)
-    edits = most_edits(short, similarity)
-    return 2 if ((edits == 0) | (short - 1 - 2 * edits > 0)).all() else 1
-
-
-def common_runs(sizes: np.ndarray, similarity: float) -> np.ndarray:
-    """Runs that lines of so many words have in common at least with every similar line that isn't shorter."""
-    lengths, run = np.arange(int(sizes.max(initial=0) / similarity) + 2), run_length(similarity)
+def common_runs(sizes: np.ndarray, similarity: float, run: int) -> np.ndarray:
+    """Runs of ``run`` words that lines of so many words share at least with every similar line that isn't shorter."""
+    lengths = np.arange(int(sizes.max(initial=0) / similarity) + 100)
     common = lengths - run + 1 - run * most_edits(lengths, similarity)
     return np.minimum.accumulate(common[::-1])[::-1][sizes]
 
 
+def run_lengths(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Words in the longest runs that lines of so many words surely share with similar ones that aren't shorter."""
+    found = np.ones(len(sizes), int)
+    for run in range(2, LONGEST_RUN + 1):
+        if run * (1 - similarity) < 1:  # else long lines may have none in common
+            found[common_runs(sizes, similarity, run) > 0] = run
+    return found
+
+
 def meetings(common: np.ndarray) -> np.ndarray:
     """Keys that similar lines share if they have so many runs in common: long lines share some by chance."""
     return np.clip(common // 6, np.clip(common, 1, MEETINGS), MOST_MEETINGS)
 
 
-def first_runs(words: list[bytes], usual: tuple[np.ndarray, np.ndarray],
+def asked_meetings(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Keys that lines of so many words share at least with every similar line that isn't shorter."""
+    lengths = run_lengths(sizes, similarity)
+    return meetings(np.choose(lengths - 1, [common_runs(sizes, similarity, run) for run in range(1, LONGEST_RUN + 1)]))
+
+
+def first_runs(words: list[bytes], usual: tuple[np.ndarray, np.ndarray], usual_runs: tuple[np.ndarray, np.ndarray],
                similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Position in ``words`` and key of each run of words that a line is looked up by.
 
-    Two similar lines have as many keys in common as ``meetings`` tells for the shorter one.
+    Two similar lines have as many keys in common as ``asked_meetings`` tells for the shorter one.
     ``words`` holds the word hashes of at most 1,024 lines.
     """
-    sizes, run = np.array([len(w) // 4 for w in words]), run_length(similarity)
-    common = common_runs(sizes, similarity)
-    n_first = sizes - run + 1 - common + meetings(common)
-
+    sizes = np.array([len(w) // 4 for w in words])
+    longest = run_lengths(sizes, similarity)
+    shortest = run_lengths(np.ceil(similarity * sizes - 1e-9).astype(int), similarity)  # of the shortest similar lines
     found = np.frombuffer(b"".join(words), "<u4")
     line = np.repeat(np.arange(len(words), dtype="u8"), sizes)
-    rank = np.zeros(len(found), "u8")
-    if len(usual[0]):
-        at = np.minimum(np.searchsorted(usual[0], found), len(usual[0]) - 1)
-        rank = np.where(usual[0][at] == found, usual[1][at], rank)
-    key = found.astype("u8")
-    if run == 2:
-        inside = line[1:] == line[:-1]
-        key, rank, line = (x[inside] for x in (key[:-1] << 32 | key[1:], rank[:-1] + rank[1:], line[:-1]))
-    for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9):
-        key = (key ^ key >> 31) * np.uint64(factor)
-    # From the top: 10 bits of the line, 6 of how usual the words are, 48 of the hash.
-    order = np.sort(line << 54 | np.minimum(rank, 63) << 48 | key >> 16)
-    line, at = (order >> 54).astype(int), np.arange(len(order))
-    new = np.append(True, order[1:] != order[:-1])[:len(order)]
-    again = at - np.maximum.accumulate(np.where(new, at, 0))  # a run found twice counts as two
-    starts = np.searchsorted(line, np.arange(len(words)))
-    first = at - starts[line] < n_first[line]
-    keys = order + again.astype("u8") * np.uint64(0x1E3779B97F4A7C15) & np.uint64((1 << 48) - 1)
-    return line[first], keys[first].view("i8")
+    rank = _weights(found, usual)
+
+    lines, keys = [], []
+    for run in range(shortest.min(), longest.max() + 1):
+        common = common_runs(sizes, similarity, run)
+        n_first = np.where((shortest <= run) & (run <= longest), sizes - run + 1 - common + meetings(common), 0)
+        starts = np.flatnonzero((line == np.append(line[run - 1:], np.full(run - 1, len(words), "u8")))
+                                & (n_first > 0)[line.astype(int)])
+        key = _run_keys(found, starts, run)
+        # 0 to 31 by how usual the words are, more if the whole run is usual.
+        rare = np.minimum(sum(rank[starts + i] for i in range(run)) * np.uint64(6) // np.uint64(5 * run), 31)
+        usualness = np.minimum(np.maximum(rare, _weights(key, usual_runs, 32)), 63)
+        # From the top: 10 bits of the line, 6 of how usual the run is, 48 of its hash.
+        order = np.sort(line[starts] << 54 | usualness << 48 | key)
+        row, at = (order >> 54).astype(int), np.arange(len(order))
+        new = np.append(True, order[1:] != order[:-1])[:len(order)]
+        again = at - np.maximum.accumulate(np.where(new, at, 0))  # a run found twice counts as two
+        first = at - np.searchsorted(row, np.arange(len(words)))[row] < n_first[row]
+        lines.append(row[first])
+        keys.append((order + again.astype("u8") * np.uint64(0x1E3779B97F4A7C15) & np.uint64((1 << 48) - 1))[first])
+    return np.concatenate(lines), np.concatenate(keys).view("i8")
 
 
 def _packed(lines: np.ndarray) -> bytes:
@@ -274,13 +339,13 @@ def _meetings(lines: DataFrame, similarity: float) -> DataFrame:
     For keys of many lines, ``block`` stands for the key, and each of its lines ``b`` comes with the first one only.
     Nearly all keys belong to one line alone, so they are sent in packed form, a range of them to each place.
     """
-    usual = _usual_words(lines)
+    usual, usual_runs = _usual_words(lines), _usual_runs(lines)
     bits = min((lines.count() // LINES_A_RANGE).bit_length(), 16)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.sort_values("line")
-            found = [first_runs(batch["words"].iloc[at:at + 1024].tolist(), usual, similarity)
+            found = [first_runs(batch["words"].iloc[at:at + 1024].tolist(), usual, usual_runs, similarity)
                      for at in range(0, len(batch), 1024)]
             if not found:
                 continue
@@ -307,7 +372,7 @@ def _meetings(lines: DataFrame, similarity: float) -> DataFrame:
         crowded = np.flatnonzero(np.repeat(n, n) > CROWD)
         a = np.concatenate([*(x for x, _ in few), np.repeat(starts, n)[crowded]])
         b = np.concatenate([*(y for _, y in few), crowded])
-        asked = meetings(common_runs(size, similarity))
+        asked = asked_meetings(size, similarity)
         asked = np.where(np.arange(len(b)) < len(b) - len(crowded), np.minimum(asked[a], asked[b]), asked[b])
         block = pd.array(rows["part"].iloc[0] << 32 | key[b].astype("i8"), "Int64")
         block[:len(b) - len(crowded)] = pd.NA

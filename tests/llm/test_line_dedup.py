@@ -90,3 +90,12 @@ def test_a_common_passage_brings_no_two_lines_together(spark):
     met = _meetings(spark.createDataFrame(list(enumerate(lines)), "line long, words binary"), 0.8).toPandas()
     assert len(met) < 50 * len(lines)  # a row for each line and key, not for each two lines
     assert met["block"].notna().all() and set(met["b"]) == set(range(300))
+
+
+def test_usual_words_and_phrases_bring_few_lines_together(spark):
+    rng = np.random.default_rng(13)
+    lines = rng.integers(1, 41, (600, 35))
+    lines[:, 10:15] = range(1, 6)  # a phrase of words that are usual elsewhere too
+    rows = [(i, x.astype("<u4").tobytes()) for i, x in enumerate(lines)]
+    met = _meetings(spark.createDataFrame(rows, "line long, words binary"), 0.8).toPandas()
+    assert met["block"].isna().all() and len(met) < 20 * len(lines)
